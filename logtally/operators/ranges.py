@@ -43,15 +43,17 @@ def range_level(lo: Column, hi: Column) -> Column:
     )
 
 
+def _shift(column: str, level: str) -> Column:
+    """``column >> level`` where the shift amount is itself a column."""
+    return F.expr(f"shiftright(`{column}`, `{level}`)")
+
+
 def expand_ranges(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
     """One row per (range, bucket) with columns ``_level`` and ``_bucket`` added."""
     lo_c, hi_c = F.col(lo), F.col(hi)
     usable = ranges.where(lo_c.isNotNull() & hi_c.isNotNull() & (lo_c <= hi_c))
     with_level = usable.withColumn("_level", range_level(lo_c, hi_c))
-    return with_level.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.shiftright(lo_c, F.col("_level")), F.shiftright(hi_c, F.col("_level")))),
-    )
+    return with_level.withColumn("_bucket", F.explode(F.sequence(_shift(lo, "_level"), _shift(hi, "_level"))))
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,9 @@ def profile_ranges(ranges: DataFrame, lo: str, hi: str) -> RangeProfile:
     lo_c, hi_c = F.col(lo), F.col(hi)
     row = (
         ranges.where(lo_c.isNotNull() & hi_c.isNotNull() & (lo_c <= hi_c))
-        .select(range_level(lo_c, hi_c).alias("level"), (F.shiftright(hi_c, range_level(lo_c, hi_c))
-                - F.shiftright(lo_c, range_level(lo_c, hi_c)) + 1).alias("buckets"))
-        .agg(F.sort_array(F.collect_set("level")).alias("levels"), F.sum("buckets").alias("rows"))
+        .select(lo, hi, range_level(lo_c, hi_c).alias("_level"))
+        .select("_level", (_shift(hi, "_level") - _shift(lo, "_level") + 1).alias("_buckets"))
+        .agg(F.sort_array(F.collect_set("_level")).alias("levels"), F.sum("_buckets").alias("rows"))
         .first()
     )
     levels = tuple(int(v) for v in (row["levels"] or []))

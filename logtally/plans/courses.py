@@ -114,13 +114,12 @@ def stored_pair_counts(spark: SparkSession, log: str, store: str | None = None)
     on ``subject`` is pushed into that scan. Without ``store`` they are checkpointed in the
     session's checkpoint folder and reused within the session.
     """
-    counts = pair_counts(read_table(spark, LOG, path=log))
     if store is None:
-        return materialize(counts)
+        return materialize(pair_counts(read_table(spark, LOG, path=log)))
     try:
         return spark.read.parquet(store)
     except AnalysisException:
-        counts.write.mode("errorifexists").parquet(store)
+        pair_counts(read_table(spark, LOG, path=log)).write.mode("errorifexists").parquet(store)
         return spark.read.parquet(store)
 
 
