@@ -31,16 +31,20 @@ from logtally import UNKNOWN_PROVINCE
 # joins shuffle both sides instead.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+# Levels are multiples of this many bits. A coarser step means fewer levels to probe and at
+# most 2**LEVEL_STEP + 1 disjoint candidates per probe.
+LEVEL_STEP = 4
 
-def range_level(lo: Column, hi: Column) -> Column:
-    """Bit length of ``hi - lo`` (0 for a single number), 63 when the width overflows."""
+
+def range_level(lo: Column, hi: Column, step: int = LEVEL_STEP) -> Column:
+    """Bit length of ``hi - lo`` rounded up to a multiple of ``step`` (0 for a single number).
+
+    The level is at most 63; a width that overflows a long gets 63.
+    """
     width = F.try_subtract(hi, lo)
-    return (
-        F.when(width.isNull(), F.lit(63))
-        .when(width == 0, F.lit(0))
-        .otherwise(F.least(F.length(F.bin(width)), F.lit(63)))
-        .cast("int")
-    )
+    bits = F.length(F.bin(width))
+    rounded = F.least(F.ceil(bits / F.lit(step)) * F.lit(step), F.lit(63))
+    return F.when(width.isNull(), F.lit(63)).when(width == 0, F.lit(0)).otherwise(rounded).cast("int")
 
 
 def _shift(column: str, level: str) -> Column:
@@ -138,8 +142,8 @@ def range_lookup(
     Every input row comes out exactly once, so the ranges must be disjoint; check them with
     :func:`assert_disjoint` first. A NULL point gets ``default``.
 
-    Small range sets are broadcast and probed with one left hash join per level, all in the
-    same stage as the scan: the points are never shuffled. Large range sets are joined to the
+    Small range sets are broadcast once and probed with one left hash join per level, all in
+    the same stage as the scan: the points are never shuffled. Large range sets are joined to the
     distinct points with a shuffle and the labels joined back on the point value.
     """
     out = out or label
@@ -152,24 +156,23 @@ def range_lookup(
 
 
 def _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profile) -> DataFrame:
-    expanded = expand_ranges(ranges.select(lo, hi, label), lo, hi)
+    # Every level probes the same broadcast table keyed by struct(level, bucket), so Spark
+    # ships the rules once and reuses that exchange for all the per-level left joins.
+    expanded = expand_ranges(ranges.select(lo, hi, label), lo, hi).select(
+        F.struct("_level", "_bucket").alias("_key"),
+        F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.col(label).alias("label")).alias("_rule"),
+    )
+    shared = F.broadcast(expanded)
     result = points
     found = []
     for level in profile.levels:
-        suffix = f"_l{level}"
-        side = expanded.where(F.col("_level") == level).select(
-            F.col("_bucket").alias("_b" + suffix),
-            F.col(lo).alias("_lo" + suffix),
-            F.col(hi).alias("_hi" + suffix),
-            F.col(label).alias("_lab" + suffix),
-        )
-        cond = (F.shiftright(F.col(point), level) == F.col("_b" + suffix)) & F.col(point).between(
-            F.col("_lo" + suffix), F.col("_hi" + suffix)
-        )
-        result = result.join(F.broadcast(side), cond, "left").drop("_b" + suffix, "_lo" + suffix, "_hi" + suffix)
-        found.append(F.col("_lab" + suffix))
-    labelled = F.coalesce(*found, F.lit(default).cast("string"))
-    return result.withColumn(out, labelled).drop(*[f"_lab_l{level}" for level in profile.levels])
+        probe = F.struct(F.lit(level).alias("_level"), F.shiftright(F.col(point), level).alias("_bucket"))
+        cond = (probe == F.col("_key")) & F.col(point).between(F.col("_rule.lo"), F.col("_rule.hi"))
+        name = f"_label_l{level}"
+        result = result.join(shared, cond, "left").withColumn(name, F.col("_rule.label")).drop("_key", "_rule")
+        found.append(name)
+    labelled = F.coalesce(*[F.col(n) for n in found], F.lit(default).cast("string"))
+    return result.withColumn(out, labelled).drop(*found)
 
 
 def _lookup_shuffled(points, ranges, point, lo, hi, label, out, default, profile, max_rows) -> DataFrame:
@@ -181,7 +184,21 @@ def _lookup_shuffled(points, ranges, point, lo, hi, label, out, default, profile
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(default).cast("string"))).drop("_key", "_label")
 
 
-def overlapping_pairs(ranges: DataFrame, lo: str, hi: str, ident: list[str] | None = None) -> DataFrame:
+def _start_hits(
+    ranges: DataFrame, lo: str, hi: str, ident: list[str], profile: RangeProfile | None
+) -> DataFrame:
+    """Pairs (range ``a``, other range ``s``) where ``a`` holds the start of ``s``."""
+    distinct = ranges.where(F.col(lo) <= F.col(hi)).select(*ident).distinct()
+    starts = distinct.select(*[F.col(c).alias("s_" + c) for c in ident])
+    hits = range_join(starts, distinct, "s_" + lo, lo, hi, profile=profile)
+    a = F.struct(*[F.col(c).alias(c) for c in ident])
+    s = F.struct(*[F.col("s_" + c).alias(c) for c in ident])
+    return hits.where(a != s).select(a.alias("a"), s.alias("s"))
+
+
+def overlapping_pairs(
+    ranges: DataFrame, lo: str, hi: str, ident: list[str] | None = None, profile: RangeProfile | None = None
+) -> DataFrame:
     """Every unordered pair of distinct ranges sharing at least one number.
 
     Two inclusive ranges overlap exactly when one of them holds the other's start, so the
@@ -190,12 +207,8 @@ def overlapping_pairs(ranges: DataFrame, lo: str, hi: str, ident: list[str] | No
     Output: ``a_<col>`` and ``b_<col>`` for each identifying column, with ``a`` sorting first.
     """
     ident = ident or [lo, hi]
-    distinct = ranges.where(F.col(lo) <= F.col(hi)).select(*ident).distinct()
-    starts = distinct.select(*[F.col(c).alias("s_" + c) for c in ident])
-    hits = range_join(starts, distinct, "s_" + lo, lo, hi)
-    a = F.struct(*[F.col(c).alias(c) for c in ident])
-    s = F.struct(*[F.col("s_" + c).alias(c) for c in ident])
-    pairs = hits.where(a != s).select(F.least(a, s).alias("a"), F.greatest(a, s).alias("b")).distinct()
+    hits = _start_hits(ranges, lo, hi, ident, profile)
+    pairs = hits.select(F.least("a", "s").alias("a"), F.greatest("a", "s").alias("b")).distinct()
     return pairs.select(*[F.col("a." + c).alias("a_" + c) for c in ident], *[F.col("b." + c).alias("b_" + c) for c in ident])
 
 
@@ -203,11 +216,14 @@ class OverlappingRangesError(ValueError):
     """Raised when ranges that must be disjoint share a number."""
 
 
-def assert_disjoint(ranges: DataFrame, lo: str, hi: str, ident: list[str] | None = None) -> None:
+def assert_disjoint(
+    ranges: DataFrame, lo: str, hi: str, ident: list[str] | None = None, profile: RangeProfile | None = None
+) -> None:
     """Fail when two distinct ranges overlap; identical ranges count once."""
-    example = overlapping_pairs(ranges, lo, hi, ident).limit(1).collect()
+    example = _start_hits(ranges, lo, hi, ident or [lo, hi], profile).limit(1).collect()
     if example:
-        raise OverlappingRangesError(f"distinct ranges overlap, for example {example[0].asDict()}")
+        a, s = example[0]["a"].asDict(), example[0]["s"].asDict()
+        raise OverlappingRangesError(f"distinct ranges overlap, for example {a} and {s}")
 
 
 def register_range_lookup(

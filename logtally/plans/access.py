@@ -18,6 +18,7 @@ from logtally import UNKNOWN_PROVINCE
 from logtally.functions.urls import url_group, url_has_scheme, url_item
 from logtally.operators.aggregates import count_by
 from logtally.operators.ranges import (
+    RangeProfile,
     assert_disjoint,
     overlapping_pairs,
     profile_ranges,
@@ -49,20 +50,28 @@ def read_access(spark: SparkSession, tables: str | None = None, log: str | None
     return access_rows(read_table(spark, LOG, tables, log)).drop("line")
 
 
-def checked_rules(spark: SparkSession, tables: str | None = None, rules: str | None = None) -> DataFrame:
-    """Distinct valid rules ``snum, enum, province``, after failing on unreadable or overlapping ones."""
+def checked_rules(
+    spark: SparkSession, tables: str | None = None, rules: str | None = None
+) -> tuple[DataFrame, RangeProfile]:
+    """Distinct valid rules ``snum, enum, province`` and their profile.
+
+    Fails on an unreadable line or on two distinct rules sharing a number.
+    """
     usable = valid_rules(read_rules(spark, tables, rules))
-    assert_disjoint(usable, "snum", "enum", ["snum", "enum", "province"])
-    return usable
+    profile = profile_ranges(usable, "snum", "enum")
+    assert_disjoint(usable, "snum", "enum", ["snum", "enum", "province"], profile=profile)
+    return usable, profile
 
 
 def labelled_access(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
     """Well-formed access rows with ``province`` and ``matched`` (false for ``未知`` rows)."""
-    usable = checked_rules(spark, tables, rules)
+    usable, profile = checked_rules(spark, tables, rules)
     rows = read_access(spark, tables, log)
-    found = range_lookup(rows, usable, "ip_num", "snum", "enum", "province", out="_province", default=None)
+    found = range_lookup(
+        rows, usable, "ip_num", "snum", "enum", "province", out="_province", default=None, profile=profile
+    )
     return found.select(
         "*",
         F.coalesce(F.col("_province"), F.lit(UNKNOWN_PROVINCE)).alias("province"),
@@ -197,9 +206,8 @@ def hits_per_rule(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
     """Hits inside every distinct valid rule, 0 for dead rules: ``snum, enum, province, hits``."""
-    usable = checked_rules(spark, tables, rules)
+    usable, profile = checked_rules(spark, tables, rules)
     rows = read_access(spark, tables, log).select("ip_num")
-    profile = profile_ranges(usable, "snum", "enum")
     hits = count_by(range_join(rows, usable, "ip_num", "snum", "enum", profile=profile), "snum", "enum", "province", out="hits")
     return usable.join(hits, ["snum", "enum", "province"], "left").select(
         "snum", "enum", "province", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")

@@ -57,7 +57,10 @@ def ranked_records(
     """
     if above is not None:
         persons = persons.where(F.col("value") > F.lit(float(above)))
-    ordered = sort_by(persons, keys or [("value", "desc"), ("age", "desc")])
+    # The unique line number breaks ties, so the range partitioner of the sort can split a
+    # heavily repeated (value, age) pair across tasks instead of sending it to one.
+    tie_break = ["line_no"] if "line_no" in persons.columns else None
+    ordered = sort_by(persons, keys or [("value", "desc"), ("age", "desc")], tie_break)
     return ordered.select(*(columns or COLUMNS))
 
 

@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.ipv4 import ip_is_wellformed, ip_number
+from logtally.functions.ipv4 import fold_fragments, ip_fragments, ip_is_wellformed
 
 # Latest second that still fits a timestamp (9999-12-31T23:59:59Z).
 MAX_EPOCH_SECONDS = 253402300799
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, r"\|", -1)
+def field(line: Column, index: int, sep: str = "|") -> Column:
+    """Zero-based field ``index`` of a delimited line, NULL when the line has fewer fields.
+
+    Only the text up to that field is scanned, so a long tail (such as a user agent of
+    several KB) is never split.
+    """
+    head = F.substring_index(line, sep, index + 1)
+    value = F.substring_index(head, sep, -1) if index else head
+    has_field = F.octet_length(F.substring_index(line, sep, index)) < F.octet_length(line) if index else F.lit(True)
+    return F.when(line.isNotNull() & has_field, value)
 
 
 def epoch_seconds_to_timestamp(text: Column) -> Column:
@@ -31,17 +39,22 @@ def with_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
 
     ``reason`` is NULL for a well-formed row and names the defect otherwise.
     """
-    fields = _fields(F.col(line))
-    n = F.size(fields)
-    ip = F.when(n >= 2, F.get(fields, 1))
-    return records.select(
+    raw = F.col(line)
+    # Two projections: the fragments are split once into their own column, then folded.
+    staged = records.select(
         "*",
-        ip.alias("ip"),
-        ip_number(ip).alias("ip_num"),
-        epoch_seconds_to_timestamp(F.get(fields, 0)).alias("event_time"),
-        F.when(n >= 4, F.get(fields, 3)).alias("request_url"),
-        F.when(n < 2, F.lit("fewer than 2 fields"))
-        .when(~ip_is_wellformed(ip), F.lit("client address is not numeric dotted text"))
+        field(raw, 1).alias("ip"),
+        field(raw, 0).alias("_epoch"),
+        field(raw, 3).alias("request_url"),
+    ).select("*", ip_is_wellformed("ip").alias("_ok"), ip_fragments("ip").alias("_fragments"))
+    return staged.select(
+        *records.columns,
+        "ip",
+        F.when(F.col("_ok"), fold_fragments(F.col("_fragments"))).alias("ip_num"),
+        epoch_seconds_to_timestamp(F.col("_epoch")).alias("event_time"),
+        "request_url",
+        F.when(F.col("ip").isNull(), F.lit("fewer than 2 fields"))
+        .when(~F.col("_ok"), F.lit("client address is not numeric dotted text"))
         .alias("reason"),
     )
 

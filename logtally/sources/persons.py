@@ -10,30 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.records import double_or_null, int_or_null, split_fields
+from logtally.sources.delimited import parse_fields
+
+
+PERSON_SCHEMA = "id BIGINT, name STRING, age INT, value DOUBLE"
 
 
 def with_person_fields(lines: DataFrame, line: str = "line", sep: str = ",") -> DataFrame:
     """Add ``id, name, age, value`` and ``reason`` (NULL when the line is well formed)."""
-    fields = split_fields(line, sep)
-    n = F.size(fields)
-    id_ = int_or_null(F.get(fields, 0), "bigint")
-    age = int_or_null(F.get(fields, 2), "int")
-    value = double_or_null(F.get(fields, 3))
-    reason = (
-        F.when(n < 4, F.lit("fewer than 4 fields"))
-        .when(id_.isNull(), F.lit("id is not an integer"))
-        .when(age.isNull(), F.lit("age is not an integer"))
-        .when(value.isNull(), F.lit("value is not a number"))
-    )
-    return lines.select(
-        "*",
-        F.when(n >= 4, id_).alias("id"),
-        F.when(n >= 4, F.get(fields, 1)).alias("name"),
-        F.when(n >= 4, age).alias("age"),
-        F.when(n >= 4, value).alias("value"),
-        reason.alias("reason"),
-    )
+    return parse_fields(lines, line, PERSON_SCHEMA, sep, on_error="flag")
 
 
 def person_records(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally import UNKNOWN_PROVINCE
-from logtally.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, profile_ranges, range_lookup
+from logtally.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_lookup
 from logtally.plans.access import checked_rules
 from logtally.sources.access_log import parse_access_log, with_access_fields
 from logtally.streaming import ACCESS_SCHEMA
@@ -31,8 +31,7 @@ def labelled_stream(
     spark: SparkSession, stream: DataFrame, rules: str, max_rules: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Well-formed rows of ``stream`` with ``ip_num``, ``event_time`` and ``province``."""
-    usable = checked_rules(spark, rules=rules)
-    profile = profile_ranges(usable, "snum", "enum")
+    usable, profile = checked_rules(spark, rules=rules)
     if not profile.broadcastable(max_rules):
         raise ValueError(f"{profile.expanded_rows} rule rows are too many to broadcast to a stream")
     rows = with_access_fields(stream).where(F.col("reason").isNull()).drop("reason", "line")

@@ -107,3 +107,45 @@ def test_person_fields(spark, line, expected):
     assert row.reason is None
     got = (row.id, row.name, row.age, "nan" if math.isnan(row.value) else row.value)
     assert got == expected
+
+
+def test_parse_fields_error_modes(spark):
+    from logtally.sources.delimited import parse_fields
+
+    # made-up lines: one good, one with a non-numeric age, one too short
+    lines = spark.createDataFrame([("1|a|3",), ("2|b|x",), ("3",)], "value string")
+    schema = "id BIGINT, age INT"
+    positions = [0, 2]
+    dropped = parse_fields(lines, "value", schema, "|", positions, on_error="drop").collect()
+    assert [(r.id, r.age) for r in dropped] == [(1, 3)]
+    nulled = sorted(parse_fields(lines, "value", schema, "|", positions, on_error="null").collect(), key=lambda r: r.value)
+    assert [(r.id, r.age) for r in nulled] == [(1, 3), (None, None), (None, None)]
+    flagged = {r.value: r.reason for r in parse_fields(lines, "value", schema, "|", positions, on_error="flag").collect()}
+    assert flagged["1|a|3"] is None and "age" in flagged["2|b|x"] and "fewer" in flagged["3"]
+    with pytest.raises(Exception, match="malformed line"):
+        parse_fields(lines, "value", schema, "|", positions, on_error="fail").collect()
+
+
+def test_partition_tags_follow_slices(spark):
+    from logtally.operators.layout import partition_profile, with_partition_id
+
+    numbers = spark.range(1, 10, 1, 2)
+    tags = sorted(r.tag for r in with_partition_id(numbers, "id").collect())
+    assert tags[:4] == ["part:0,ele:1", "part:0,ele:2", "part:0,ele:3", "part:0,ele:4"]
+    assert sorted((r.part, r.cnt) for r in partition_profile(numbers).collect()) == [(0, 4), (1, 5)]
+
+
+def test_replicate_and_colocate(spark):
+    from logtally.operators.layout import colocate_by, replicate
+
+    rows = spark.createDataFrame([("x",), ("y",), ("x",)], "k string")
+    copies = replicate(rows, 4)
+    assert copies.count() == 12 and sorted({r.copy_id for r in copies.collect()}) == [0, 1, 2, 3]
+    placed = colocate_by(rows, "k", partitions=3)
+    from pyspark.sql import functions as F
+
+    tagged = placed.withColumn("part", F.spark_partition_id()).collect()
+    parts = {}
+    for row in tagged:
+        parts.setdefault(row.k, set()).add(row.part)
+    assert all(len(p) == 1 for p in parts.values())
