@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logtally import UNKNOWN_PROVINCE
 from logtally.functions.urls import url_group, url_has_scheme, url_item
 from logtally.operators.aggregates import count_by
+from logtally.operators.layout import spread
 from logtally.operators.ranges import (
     RangeProfile,
     assert_disjoint,
@@ -28,7 +29,7 @@ from logtally.operators.ranges import (
 )
 from logtally.operators.ranking import top_k, top_n_per_group
 from logtally.plans.courses import utc_day
-from logtally.sources.access_log import access_rows, parse_access_log, with_access_fields
+from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields, with_access_fields
 from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
 from logtally.sources.tables import read_table
@@ -47,7 +48,9 @@ def read_rules(spark: SparkSession, tables: str | None = None, rules: str | None
 
 def read_access(spark: SparkSession, tables: str | None = None, log: str | None = None) -> DataFrame:
     """Well-formed access rows with ``ip, ip_num, event_time, request_url`` (raw line dropped)."""
-    return access_rows(read_table(spark, LOG, tables, log)).drop("line")
+    scan = read_table(spark, LOG, tables, log).select("record_id", "line", "received_at")
+    fields = spread(raw_access_fields(scan).drop("line"))
+    return type_access_fields(fields).where(F.col("reason").isNull()).drop("reason")
 
 
 def checked_rules(
@@ -304,3 +307,49 @@ def _with_request_keys(rows: DataFrame) -> DataFrame:
     return rows.where(url.isNotNull() & url_has_scheme(url)).select(
         "*", url_group(url).alias("subject"), url_item(url).alias("teacher")
     )
+
+
+def hourly_hits_by_province(
+    spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Hits per (UTC event hour, province): ``window_start, province, counts``.
+
+    The batch counterpart of the streamed hourly counts, for reconciling the two. Rows
+    without a readable event time are left out.
+    """
+    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("event_time").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("window_start")
+    return count_by(rows.select(hour, "province"), "window_start", "province", out="counts")
+
+
+def late_arrivals_by_province(
+    spark: SparkSession,
+    tables: str | None = None,
+    *,
+    rules: str | None = None,
+    log: str | None = None,
+    late_after_seconds: int = 3600,
+) -> DataFrame:
+    """Delivery delay per province: ``province, rows, late_rows, max_delay_seconds``.
+
+    A row is late when it was received more than ``late_after_seconds`` after its event
+    time. Rows without a readable event time are left out. This sizes the lateness bound a
+    streaming job needs so that it drops no rows.
+    """
+    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("event_time").isNotNull())
+    delay = F.unix_seconds("received_at") - F.unix_seconds("event_time")
+    return rows.select("province", delay.alias("delay")).groupBy("province").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("delay") > late_after_seconds).alias("late_rows"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
+def redelivered_records(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
+    """Delivery ids that occur more than once in the access log: ``record_id, copies``.
+
+    Repeated deliveries are counted as hits by every other job; this lists them so their
+    effect can be judged.
+    """
+    ids = read_table(spark, LOG, tables, log).select("record_id")
+    return count_by(ids, "record_id", out="copies").where(F.col("copies") > 1)

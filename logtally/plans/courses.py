@@ -56,10 +56,16 @@ def top_teachers_per_subject(
 
 
 def bottom_teachers_per_subject(
-    spark: SparkSession, tables: str | None = None, *, log: str | None = None, n: int = 3
+    spark: SparkSession, tables: str | None = None, *, log: str | None = None, n: int = 3, colocate: bool = False
 ) -> DataFrame:
-    """The ``n`` least viewed teachers seen under every subject; ``rn`` 1 is the least viewed."""
-    counts = pair_counts(_log(spark, tables, log))
+    """The ``n`` least viewed teachers seen under every subject; ``rn`` 1 is the least viewed.
+
+    With ``colocate`` the raw views are hash-partitioned by subject before counting, so the
+    counts and the ranking share one exchange. That ships every view instead of partial
+    counts, so it only pays off when (subject, teacher) pairs repeat little.
+    """
+    views = course_views(_log(spark, tables, log).select("url"))
+    counts = count_by(views, "subject", "teacher", colocate=["subject"] if colocate else None)
     return bottom_n_per_group(counts, ["subject"], "cnt", ["teacher"], n).select("subject", "teacher", "cnt", "rn")
 
 
@@ -191,3 +197,12 @@ def replicate_course_log(
     if out is not None:
         copied.select("url").write.mode("errorifexists").option("lineSep", "\r\n").text(out)
     return copied
+
+
+def visits_per_subject(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
+    """Views per subject over the well-formed course log: ``subject, cnt``, most viewed first.
+
+    These are the totals that the per-teacher rankings of each subject break down.
+    """
+    views = course_views(_log(spark, tables, log).select("url")).select("subject")
+    return count_by(views, "subject").orderBy(F.col("cnt").desc(), F.col("subject"))

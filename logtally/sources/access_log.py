@@ -34,21 +34,31 @@ def epoch_seconds_to_timestamp(text: Column) -> Column:
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
-def with_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``ip`` (raw field 1), ``ip_num``, ``event_time``, ``url`` (field 3) and a ``reason``.
+def raw_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
+    """Add the raw text of the fields the jobs use: ``ip`` (1), ``_epoch`` (0), ``request_url`` (3).
 
-    ``reason`` is NULL for a well-formed row and names the defect otherwise.
+    Only the start of each line is scanned; a caller may drop ``line`` afterwards so that
+    nothing downstream carries the long tail of the line.
     """
     raw = F.col(line)
-    # Two projections: the fragments are split once into their own column, then folded.
-    staged = records.select(
+    return records.select(
         "*",
         field(raw, 1).alias("ip"),
         field(raw, 0).alias("_epoch"),
         field(raw, 3).alias("request_url"),
-    ).select("*", ip_is_wellformed("ip").alias("_ok"), ip_fragments("ip").alias("_fragments"))
+    )
+
+
+def type_access_fields(fields: DataFrame) -> DataFrame:
+    """Turn the output of :func:`raw_access_fields` into ``ip_num``, ``event_time`` and ``reason``.
+
+    ``reason`` is NULL for a well-formed row and names the defect otherwise.
+    """
+    # Two projections: the fragments are split once into their own column, then folded.
+    staged = fields.select("*", ip_is_wellformed("ip").alias("_ok"), ip_fragments("ip").alias("_fragments"))
+    keep = [c for c in fields.columns if c not in ("ip", "_epoch", "request_url")]
     return staged.select(
-        *records.columns,
+        *keep,
         "ip",
         F.when(F.col("_ok"), fold_fragments(F.col("_fragments"))).alias("ip_num"),
         epoch_seconds_to_timestamp(F.col("_epoch")).alias("event_time"),
@@ -59,6 +69,14 @@ def with_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def with_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``ip`` (raw field 1), ``ip_num``, ``event_time``, ``request_url`` (field 3) and a ``reason``.
+
+    ``reason`` is NULL for a well-formed row and names the defect otherwise.
+    """
+    return type_access_fields(raw_access_fields(records, line))
+
+
 def access_rows(records: DataFrame, line: str = "line") -> DataFrame:
     """Well-formed rows only: the input columns plus ``ip``, ``ip_num``, ``event_time``, ``request_url``."""
     return with_access_fields(records, line).where(F.col("reason").isNull()).drop("reason")

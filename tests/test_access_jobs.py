@@ -26,6 +26,9 @@ JOBS = [
     "top_teachers_per_province",
     "daily_hits_by_province",
     "ingest_access_log",
+    "hourly_hits_by_province",
+    "late_arrivals_by_province",
+    "redelivered_records",
 ]
 
 

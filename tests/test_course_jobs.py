@@ -18,6 +18,8 @@ JOBS = [
     "daily_top_teachers_per_subject",
     "teacher_popularity",
     "ingest_course_visits",
+    "visits_per_subject",
+    "nested_top_teachers",
 ]
 
 
@@ -48,6 +50,11 @@ def test_top_teachers_in_subject_reuses_stored_counts(spark, tables, scratch):
     assert {r.subject for r in other.collect()} <= {"webdev"}
 
 
+def test_colocated_bottom_teachers_agree(spark, tables):
+    plain = sorted(courses.bottom_teachers_per_subject(spark, tables).collect())
+    assert sorted(courses.bottom_teachers_per_subject(spark, tables, colocate=True).collect()) == plain
+
+
 def test_unknown_subject_gives_no_rows(spark, tables):
     assert courses.top_teachers_in_subject(spark, tables, subject="no-such-subject").count() == 0
 
