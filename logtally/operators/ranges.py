@@ -3,14 +3,16 @@
 Spark plans ``point BETWEEN lo AND hi`` as a nested-loop join, which is quadratic. These
 operators turn it into hash or sort-merge joins with a bucketing scheme by *level*:
 
-* A range ``[lo, hi]`` gets the level ``L`` = bit length of ``hi - lo`` (at most 63), so the
-  range covers at most two buckets ``lo >> L`` and ``hi >> L`` of size ``2**L``.
+* A range ``[lo, hi]`` gets the level ``L``: the bit length of ``hi - lo`` rounded up to a
+  multiple of ``LEVEL_STEP`` (at most 63), so the range covers at most two buckets
+  ``lo >> L`` and ``hi >> L`` of size ``2**L``.
 * A point probes the bucket ``p >> L`` at every level present among the ranges, and the
   ``BETWEEN`` test runs as a residual on the few candidates there.
 
-Every range expands to one or two rows whatever its width, and for disjoint ranges a point
-meets at most three candidates per level, so no bucket grows with the data. The number of
-levels is at most 64 and is the only thing collected to the driver.
+Every range expands to one or two rows whatever its width. A range at level ``L`` is wider
+than ``2**(L - LEVEL_STEP)``, so for disjoint ranges a point meets at most
+``2**LEVEL_STEP + 1`` candidates per level and no bucket grows with the data. The distinct
+levels (at most 64, usually a handful) are the only thing collected to the driver.
 
 Ranges are inclusive at both ends; ranges with ``lo > hi`` or a NULL bound match nothing.
 """
