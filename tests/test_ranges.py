@@ -95,3 +95,26 @@ def test_join_equals_brute_force(spark, ranges, points):
         (i, lo, hi, lab) for i, x in enumerate(points) for lo, hi, lab in rules if lo <= x <= hi
     )
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(ranges=ranges_strategy, points=st.lists(st.integers(-5, 9000), max_size=30))
+def test_shuffled_join_equals_brute_force(spark, ranges, points):
+    rules = [(lo, lo + width, lab) for lo, width, lab in ranges]
+    r, p = frames(spark, rules, points)
+    joined = range_join(p, r, "x", "lo", "hi", max_broadcast_rows=0)
+    got = sorted((row.pid, row.lo, row.hi, row.label) for row in joined.collect())
+    want = sorted((i, lo, hi, lab) for i, x in enumerate(points) for lo, hi, lab in rules if lo <= x <= hi)
+    assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from logtally.operators.aggregates import count_by
+    from logtally.operators.ranking import top_n_per_group
+
+    rows = spark.createDataFrame([(f"g{i % 3}", f"k{i % 7}") for i in range(200)], "g string, k string")
+    answers = set()
+    for parts in (1, 3, 7):
+        counts = count_by(rows.repartition(parts), "g", "k")
+        answers.add(tuple(sorted(tuple(r) for r in top_n_per_group(counts, ["g"], "cnt", ["k"], 3).collect())))
+    assert len(answers) == 1
