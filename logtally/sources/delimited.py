@@ -58,6 +58,9 @@ def parse_fields(
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    clashing = sorted(set(schema.fieldNames()) & set(df.columns))
+    if clashing:
+        raise ValueError(f"schema fields {clashing} already exist as columns; rename them first")
     positions = positions or list(range(len(schema.fields)))
     if len(positions) != len(schema.fields):
         raise ValueError("one position per schema field")
@@ -93,5 +96,5 @@ def read_delimited(
     on_error: str = "fail",
 ) -> DataFrame:
     """Typed records from the text files under ``path`` (see :func:`parse_fields`)."""
-    lines = spark.read.text(path)
-    return parse_fields(lines, "value", schema, sep, positions, on_error).drop("value")
+    lines = spark.read.text(path).withColumnRenamed("value", "_line")  # a field may be named "value"
+    return parse_fields(lines, "_line", schema, sep, positions, on_error).drop("_line")

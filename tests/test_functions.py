@@ -149,3 +149,16 @@ def test_replicate_and_colocate(spark):
     for row in tagged:
         parts.setdefault(row.k, set()).add(row.part)
     assert all(len(p) == 1 for p in parts.values())
+
+
+def test_read_delimited_from_text_files(spark, scratch):
+    import os
+
+    from logtally.sources.delimited import read_delimited
+
+    folder = os.path.join(scratch, "people")
+    # made-up person lines: two good ones, one with a non-numeric id
+    spark.createDataFrame([("1,a,30,99.5",), ("2,b,28,NaN,extra",), ("x,c,1,1.0",)], "value string").coalesce(1).write.text(folder)
+    rows = read_delimited(spark, folder, "id BIGINT, name STRING, age INT, value DOUBLE", on_error="drop").collect()
+    assert sorted((r.id, r.name, r.age) for r in rows) == [(1, "a", 30), (2, "b", 28)]
+    assert rows[0].asDict().keys() == {"id", "name", "age", "value"}

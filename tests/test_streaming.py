@@ -61,3 +61,32 @@ def test_course_ingest_is_exactly_once(spark, data_root, scratch):
     typed, malformed = spark.read.parquet(out), spark.read.parquet(bad)
     assert typed.count() + malformed.count() == visits.count()
     assert typed.count() == courses.ingest_course_visits(spark, tables).count()
+
+
+def test_closed_hours_drop_rows_that_arrive_too_late(spark, scratch):
+    import datetime as dt
+
+    from logtally.streaming import access as access_streams
+
+    # made-up rules and request lines for this test
+    rules = os.path.join(scratch, "rules.parquet")
+    spark.createDataFrame(
+        [(1, "0.0.0.0|0.255.255.255|0|16777215|c|x|North|n|isp|a|p|0|0")], "rule_id BIGINT, line STRING"
+    ).write.parquet(rules)
+    ten, half_past_twelve = 1_772_359_200, 1_772_359_200 + 9_000  # 10:00 and 12:30 UTC on one day
+
+    def lines(epochs):
+        return spark.createDataFrame(
+            [(i, f"{e}|0.0.0.{i % 200}|h|http://a.example.org/t|200|1|agent", dt.datetime(2026, 3, 1, 13)) for i, e in epochs],
+            "record_id BIGINT, line STRING, received_at TIMESTAMP",
+        )
+
+    feed = os.path.join(scratch, "feed")
+    lines([(1, ten + 60), (2, ten + 120), (3, half_past_twelve)]).coalesce(1).write.parquet(f"{feed}/slice=00001")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    access_streams.await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
+    # a row for 10:15 arrives after the watermark (12:30 minus one hour) has closed 10:00-11:00
+    lines([(4, ten + 900)]).coalesce(1).write.parquet(f"{feed}/slice=00002")
+    access_streams.await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
+    written = {(r.window_start.hour, r.province): r.counts for r in spark.read.parquet(out).collect()}
+    assert written == {(10, "North"): 2}
