@@ -19,6 +19,7 @@ from logtally.functions.urls import url_group, url_has_scheme, url_item
 from logtally.operators.aggregates import count_by
 from logtally.operators.layout import spread
 from logtally.operators.ranges import (
+    DEFAULT_MAX_BROADCAST_ROWS,
     RangeProfile,
     assert_disjoint,
     overlapping_pairs,
@@ -37,6 +38,9 @@ from logtally.sources.tables import read_table
 RULES = "ip_ranges"
 LOG = "access_records"
 
+# Largest number of expanded rule rows broadcast to every executor by the counting jobs.
+MAX_BROADCAST_RULE_ROWS = DEFAULT_MAX_BROADCAST_ROWS
+
 # log2 of the bucket count of each distinct-count sketch (about 1.6% relative error at 12).
 DISTINCT_ESTIMATE_LG_K = 12
 
@@ -147,8 +151,26 @@ def matched_hits_by_province(
     """Hits per province through an inclusive range join: a row inside two rules counts twice,
     a row inside none counts nowhere, and there is no ``未知`` row."""
     lines = read_rules(spark, tables, rules).select("snum", "enum", "province")
+    profile = profile_ranges(lines, "snum", "enum")
     rows = read_access(spark, tables, log).select("ip_num")
-    return count_by(range_join(rows, lines, "ip_num", "snum", "enum"), "province", out="counts")
+    hits = _hits_inside(rows, lines, profile)
+    return hits.groupBy("province").agg(F.sum("hits").cast("bigint").alias("counts"))
+
+
+def _hits_inside(rows: DataFrame, rules: DataFrame, profile: RangeProfile) -> DataFrame:
+    """Rule columns plus ``hits``: well-formed rows whose ``ip_num`` each rule holds, one per match.
+
+    With broadcastable rules every row probes them in the scan stage and only partial counts
+    are shuffled. Otherwise the rows are first counted per address, so the shuffled range
+    join sees one row per distinct client and a client sending a large share of the log is
+    a single row there.
+    """
+    limit = MAX_BROADCAST_RULE_ROWS
+    if profile.broadcastable(limit):
+        matched = range_join(rows.select("ip_num"), rules, "ip_num", "snum", "enum", limit, profile)
+        return matched.drop("ip_num").withColumn("hits", F.lit(1).cast("bigint"))
+    per_address = count_by(rows.select("ip_num"), "ip_num", out="hits")
+    return range_join(per_address, rules, "ip_num", "snum", "enum", limit, profile).drop("ip_num")
 
 
 LOOKUP_FUNCTION = "ip2province"
@@ -211,9 +233,10 @@ def hits_per_rule(
     """Hits inside every distinct valid rule, 0 for dead rules: ``snum, enum, province, hits``."""
     usable, profile = checked_rules(spark, tables, rules)
     rows = read_access(spark, tables, log).select("ip_num")
-    hits = count_by(range_join(rows, usable, "ip_num", "snum", "enum", profile=profile), "snum", "enum", "province", out="hits")
-    return usable.join(hits, ["snum", "enum", "province"], "left").select(
-        "snum", "enum", "province", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")
+    keys = ["snum", "enum", "province"]
+    hits = _hits_inside(rows, usable, profile).groupBy(*keys).agg(F.sum("hits").alias("hits"))
+    return usable.join(hits, keys, "left").select(
+        *keys, F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")
     )
 
 

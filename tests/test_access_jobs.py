@@ -76,3 +76,9 @@ def test_quarantine_holds_malformed_lines(spark, tables, scratch):
     bad = spark.read.parquet(quarantine)
     assert kept + bad.count() == total
     assert bad.where("reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("job", ["matched_hits_by_province", "hits_per_rule"])
+def test_counting_without_broadcast(spark, tables, job, monkeypatch):
+    monkeypatch.setattr(access, "MAX_BROADCAST_RULE_ROWS", 0)
+    assert_same_rows(getattr(access, job)(spark, tables), tables, statement(job))
