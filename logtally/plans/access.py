@@ -33,7 +33,7 @@ from logtally.plans.courses import utc_day
 from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields, with_access_fields
 from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_table, table_path
 
 RULES = "ip_ranges"
 LOG = "access_records"
@@ -57,16 +57,34 @@ def read_access(spark: SparkSession, tables: str | None = None, log: str | None
     return type_access_fields(fields).where(F.col("reason").isNull()).drop("reason")
 
 
+# Profiles of rule tables already checked in this process, keyed by application and by the
+# table's files with their sizes and modification times.
+_CHECKED: dict[tuple, RangeProfile] = {}
+
+
+def rules_version(spark: SparkSession, path: str) -> tuple:
+    """The files of a rule table with their sizes and modification times (no contents read)."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return tuple(sorted(tuple(row) for row in files.collect()))
+
+
 def checked_rules(
     spark: SparkSession, tables: str | None = None, rules: str | None = None
 ) -> tuple[DataFrame, RangeProfile]:
     """Distinct valid rules ``snum, enum, province`` and their profile.
 
-    Fails on an unreadable line or on two distinct rules sharing a number.
+    Fails on an unreadable line or on two distinct rules sharing a number. The check runs
+    once per version of the rule files in a session: the files' sizes and modification times
+    are listed each time, and any change to them checks the table again.
     """
     usable = valid_rules(read_rules(spark, tables, rules))
-    profile = profile_ranges(usable, "snum", "enum")
-    assert_disjoint(usable, "snum", "enum", ["snum", "enum", "province"], profile=profile)
+    path = table_path(RULES, tables, rules)
+    key = (spark.sparkContext.applicationId, path, rules_version(spark, path))
+    profile = _CHECKED.get(key)
+    if profile is None:
+        profile = profile_ranges(usable, "snum", "enum")
+        assert_disjoint(usable, "snum", "enum", ["snum", "enum", "province"], profile=profile)
+        _CHECKED[key] = profile
     return usable, profile
 
 

@@ -82,3 +82,21 @@ def test_quarantine_holds_malformed_lines(spark, tables, scratch):
 def test_counting_without_broadcast(spark, tables, job, monkeypatch):
     monkeypatch.setattr(access, "MAX_BROADCAST_RULE_ROWS", 0)
     assert_same_rows(getattr(access, job)(spark, tables), tables, statement(job))
+
+
+def test_changed_rules_are_checked_again(spark, scratch):
+    from logtally.operators.ranges import OverlappingRangesError
+
+    # made-up rule lines: two disjoint ranges, later rewritten so that they overlap
+    def write(folder, bounds):
+        lines = [(i, f"a|b|{lo}|{hi}|c|x|P{i}|z") for i, (lo, hi) in enumerate(bounds)]
+        spark.createDataFrame(lines, "rule_id BIGINT, line STRING").write.parquet(folder)
+
+    first = os.path.join(scratch, "v1")
+    write(first, [(0, 9), (10, 19)])
+    usable, profile = access.checked_rules(spark, rules=first)
+    assert usable.count() == 2 and profile.levels
+    second = os.path.join(scratch, "v2")
+    write(second, [(0, 15), (10, 19)])
+    with pytest.raises(OverlappingRangesError):
+        access.checked_rules(spark, rules=second)
