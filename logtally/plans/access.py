@@ -204,9 +204,15 @@ ORDER BY counts DESC
 def register_province_function(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, name: str = LOOKUP_FUNCTION
 ):
-    """Register ``name(ip_num BIGINT) -> STRING`` for SQL text; NULL in gives NULL out."""
-    usable = valid_rules(read_rules(spark, tables, rules))
-    return register_range_lookup(spark, name, usable, "snum", "enum", "province")
+    """Register ``name(ip_num BIGINT) -> STRING`` for SQL text; NULL in gives NULL out.
+
+    The rules are checked first (unreadable or overlapping rules fail), then a sorted copy of
+    them, at most ``MAX_BROADCAST_RULE_ROWS``, is shipped to the executors.
+    """
+    usable, _ = checked_rules(spark, tables, rules)
+    return register_range_lookup(
+        spark, name, usable, "snum", "enum", "province", max_rows=MAX_BROADCAST_RULE_ROWS, validate=False
+    )
 
 
 def hits_by_province_ranked(
