@@ -171,7 +171,8 @@ def _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profil
         probe = F.struct(F.lit(level).alias("_level"), F.shiftright(F.col(point), level).alias("_bucket"))
         cond = (probe == F.col("_key")) & F.col(point).between(F.col("_rule.lo"), F.col("_rule.hi"))
         name = f"_label_l{level}"
-        result = result.join(shared, cond, "left").withColumn(name, F.col("_rule.label")).drop("_key", "_rule")
+        kept = [F.col(c) for c in result.columns]
+        result = result.join(shared, cond, "left").select(*kept, F.col("_rule.label").alias(name))
         found.append(name)
     labelled = F.coalesce(*[F.col(n) for n in found], F.lit(default).cast("string"))
     return result.withColumn(out, labelled).drop(*found)
