@@ -25,13 +25,3 @@ def split_fields(line: Column | str, sep: str = ",", drop_trailing_empty: bool =
         return F.split(line, quoted, -1)
     body = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, quoted, -1))
-
-
-def int_or_null(text: Column, type_name: str) -> Column:
-    """``text`` as ``type_name`` (``int`` or ``bigint``) when it is an optional '-' and digits."""
-    return F.when(text.rlike(INT_PATTERN), text.try_cast(type_name))
-
-
-def double_or_null(text: Column) -> Column:
-    """``text`` as a double when it is in decimal notation or 'NaN', else NULL."""
-    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))

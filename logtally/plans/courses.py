@@ -17,6 +17,7 @@ from logtally.operators.layout import materialize, replicate
 from logtally.operators.ranking import bottom_n_per_group, top_k, top_n_per_group
 from logtally.sources.course_log import course_views, parse_course_visits
 from logtally.sources.tables import read_table, table_path
+from logtally.sources.text import write_lines
 
 LOG = "course_visits"
 
@@ -195,7 +196,7 @@ def replicate_course_log(
     """
     copied = replicate(_log(spark, tables, log).select("url"), copies)
     if out is not None:
-        copied.select("url").write.mode("errorifexists").option("lineSep", "\r\n").text(out)
+        write_lines(copied, "url", out, line_sep="\r\n")
     return copied
 
 

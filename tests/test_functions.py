@@ -162,3 +162,15 @@ def test_read_delimited_from_text_files(spark, scratch):
     rows = read_delimited(spark, folder, "id BIGINT, name STRING, age INT, value DOUBLE", on_error="drop").collect()
     assert sorted((r.id, r.name, r.age) for r in rows) == [(1, "a", 30), (2, "b", 28)]
     assert rows[0].asDict().keys() == {"id", "name", "age", "value"}
+
+
+def test_text_lines_round_trip_with_crlf(spark, scratch):
+    import os
+
+    from logtally.sources.text import read_lines, write_lines
+
+    folder = os.path.join(scratch, "lines")
+    rows = spark.createDataFrame([("a b",), ("",), ("ünï",)], "value string")
+    write_lines(rows, "value", folder, line_sep="\r\n")
+    back = read_lines(spark, folder, line_sep="\r\n")
+    assert sorted(r.value for r in back.collect()) == ["", "a b", "ünï"]
