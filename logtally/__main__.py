@@ -2,8 +2,9 @@
 
 Every batch job of :mod:`logtally.plans` is available under its own name. Inputs come from
 ``--tables`` (a folder of ``<table>.parquet``) or from explicit paths (``--log``, ``--rules``,
-``--persons``, ``--lines``, ...). Job parameters are passed as ``--set name=value``. The
-result is shown (``--show``, default 20 rows) or written as Parquet (``--save``).
+``--persons``, ``--lines``, ...). Jobs that read a database take ``--url``, ``--table`` and
+``--property name=value``. Job parameters are passed as ``--set name=value``. The result is
+shown (``--show``, default 20 rows) or written as Parquet (``--save``).
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ PATH_OPTIONS = ("log", "rules", "persons", "lines", "members", "countries", "sal
 
 
 def jobs() -> dict:
+    """Batch jobs by name: those reading a tables folder and those reading a database."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables"]:
+            if fn.__module__ == module.__name__ and params[:2] in (["spark", "tables"], ["spark", "url"]):
                 found[name] = fn
     return found
 
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m logtally", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--url", help="JDBC URL, for the jobs that read a database")
+    parser.add_argument("--table", help="database table name")
+    parser.add_argument("--property", action="append", default=[], metavar="NAME=VALUE", help="JDBC property")
     for option in PATH_OPTIONS:
         parser.add_argument(f"--{option}")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
@@ -62,7 +67,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} does not take {', '.join(unknown)}")
 
     spark = SparkSession.builder.appName(f"logtally-{args.job}").getOrCreate()
-    result = fn(spark, args.tables, **kwargs)
+    if "url" in accepted:
+        if not args.url:
+            parser.error(f"{args.job} needs --url")
+        properties = dict(item.partition("=")[::2] for item in args.property)
+        table = {"table": args.table} if args.table else {}
+        result = fn(spark, args.url, properties=properties, **table, **kwargs)
+    else:
+        result = fn(spark, args.tables, **kwargs)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)
     else:
