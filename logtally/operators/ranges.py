@@ -158,21 +158,25 @@ def range_lookup(
 
 
 def _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profile) -> DataFrame:
-    # Every level probes the same broadcast table keyed by struct(level, bucket), so Spark
-    # ships the rules once and reuses that exchange for all the per-level left joins.
-    expanded = expand_ranges(ranges.select(lo, hi, label), lo, hi).select(
-        F.struct("_level", "_bucket").alias("_key"),
-        F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.col(label).alias("label")).alias("_rule"),
-    )
-    shared = F.broadcast(expanded)
+    # Every level probes an identical broadcast table keyed by struct(level, bucket). Spark
+    # sees that the plans are equal, ships the rules once and reuses that exchange for all the
+    # per-level left joins; building a fresh frame per level keeps each join a plain one.
+    def shared() -> DataFrame:
+        expanded = expand_ranges(ranges.select(lo, hi, label), lo, hi).select(
+            F.struct("_level", "_bucket").alias("_key"),
+            F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.col(label).alias("label")).alias("_rule"),
+        )
+        return F.broadcast(expanded)
+
     result = points
     found = []
     for level in profile.levels:
+        side = shared()
         probe = F.struct(F.lit(level).alias("_level"), F.shiftright(F.col(point), level).alias("_bucket"))
-        cond = (probe == F.col("_key")) & F.col(point).between(F.col("_rule.lo"), F.col("_rule.hi"))
+        cond = (probe == side["_key"]) & F.col(point).between(side["_rule.lo"], side["_rule.hi"])
         name = f"_label_l{level}"
-        kept = [F.col(c) for c in result.columns]
-        result = result.join(shared, cond, "left").select(*kept, F.col("_rule.label").alias(name))
+        kept = [result[c] for c in result.columns]
+        result = result.join(side, cond, "left").select(*kept, side["_rule.label"].alias(name))
         found.append(name)
     labelled = F.coalesce(*[F.col(n) for n in found], F.lit(default).cast("string"))
     return result.withColumn(out, labelled).drop(*found)
