@@ -22,14 +22,8 @@ PATH_OPTIONS = ("log", "rules", "persons", "lines", "members", "countries", "sal
 
 
 def jobs() -> dict:
-    """Batch jobs by name: those reading a tables folder and those reading a database."""
-    found = {}
-    for module in MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] in (["spark", "tables"], ["spark", "url"]):
-                found[name] = fn
-    return found
+    """Batch jobs by name: the public jobs of every plans module."""
+    return {name: getattr(module, name) for module in MODULES for name in module.__all__}
 
 
 def parse_value(text: str):

@@ -35,6 +35,30 @@ from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
 from logtally.sources.tables import read_table, table_path
 
+__all__ = [
+    "load_ip_rules",
+    "ip_address_numbers",
+    "ip_range_lookup",
+    "ip_range_join",
+    "hits_by_province",
+    "matched_hits_by_province",
+    "hits_by_province_ranked",
+    "province_of_address_function",
+    "overlapping_ip_rules",
+    "unmatched_client_addresses",
+    "hits_per_rule",
+    "top_provinces",
+    "distinct_clients_by_province",
+    "approx_distinct_clients_by_province",
+    "hits_by_province_and_subject",
+    "top_teachers_per_province",
+    "daily_hits_by_province",
+    "ingest_access_log",
+    "hourly_hits_by_province",
+    "late_arrivals_by_province",
+    "redelivered_records",
+]
+
 RULES = "ip_ranges"
 LOG = "access_records"
 

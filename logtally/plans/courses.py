@@ -19,6 +19,22 @@ from logtally.sources.course_log import course_views, parse_course_visits
 from logtally.sources.tables import read_table, table_path
 from logtally.sources.text import write_lines
 
+__all__ = [
+    "subject_teacher_counts",
+    "teacher_popularity",
+    "top_teachers_per_subject",
+    "bottom_teachers_per_subject",
+    "nested_top_teachers",
+    "distinct_subjects",
+    "top_teacher_pairs_overall",
+    "teachers_in_several_subjects",
+    "daily_top_teachers_per_subject",
+    "top_teachers_in_subject",
+    "ingest_course_visits",
+    "replicate_course_log",
+    "visits_per_subject",
+]
+
 LOG = "course_visits"
 
 

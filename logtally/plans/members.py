@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from logtally.operators.aggregates import count_by
 from logtally.sources.tables import read_table
 
+__all__ = [
+    "users_with_country_names",
+    "users_with_country_names_left",
+    "member_counts_by_country",
+]
+
 MEMBERS = "member_accounts"
 COUNTRIES = "country_names"
 

@@ -16,6 +16,16 @@ from logtally.operators.sorting import sort_by
 from logtally.sources.persons import parse_person_lines, person_records
 from logtally.sources.tables import read_table
 
+__all__ = [
+    "load_person_records",
+    "ranked_person_report",
+    "person_report_projected",
+    "high_value_persons",
+    "sort_persons_value_desc_age_asc",
+    "sort_persons_value_asc_age_asc",
+    "geometric_mean_value_by_age",
+]
+
 PERSONS = "person_records"
 COLUMNS = ["id", "name", "age", "value"]
 

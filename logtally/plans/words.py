@@ -16,6 +16,13 @@ from logtally.operators.ranking import top_n_per_group
 from logtally.sources.tables import read_table
 from logtally.sources.text import write_tuples
 
+__all__ = [
+    "tokenize_lines",
+    "word_count",
+    "word_count_per_file",
+    "top_words_per_file",
+]
+
 LINES = "text_lines"
 
 
