@@ -33,7 +33,7 @@ from logtally.plans.courses import utc_day
 from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields, with_access_fields
 from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
-from logtally.sources.tables import read_table, table_path
+from logtally.sources.tables import read_table, table_path, table_version
 
 __all__ = [
     "load_ip_rules",
@@ -86,12 +86,6 @@ def read_access(spark: SparkSession, tables: str | None = None, log: str | None
 _CHECKED: dict[tuple, RangeProfile] = {}
 
 
-def rules_version(spark: SparkSession, path: str) -> tuple:
-    """The files of a rule table with their sizes and modification times (no contents read)."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    return tuple(sorted(tuple(row) for row in files.collect()))
-
-
 def checked_rules(
     spark: SparkSession, tables: str | None = None, rules: str | None = None
 ) -> tuple[DataFrame, RangeProfile]:
@@ -103,7 +97,7 @@ def checked_rules(
     """
     usable = valid_rules(read_rules(spark, tables, rules))
     path = table_path(RULES, tables, rules)
-    key = (spark.sparkContext.applicationId, path, rules_version(spark, path))
+    key = (spark.sparkContext.applicationId, path, table_version(spark, path))
     profile = _CHECKED.get(key)
     if profile is None:
         profile = profile_ranges(usable, "snum", "enum")

@@ -16,7 +16,7 @@ from logtally.operators.aggregates import count_by, nest_by
 from logtally.operators.layout import materialize, replicate
 from logtally.operators.ranking import bottom_n_per_group, top_k, top_n_per_group
 from logtally.sources.course_log import course_views, parse_course_visits
-from logtally.sources.tables import read_table, table_path
+from logtally.sources.tables import read_table, table_path, version_tag
 from logtally.sources.text import write_lines
 
 __all__ = [
@@ -132,18 +132,21 @@ def daily_top_teachers_per_subject(
 def stored_pair_counts(spark: SparkSession, log: str, store: str | None = None) -> DataFrame:
     """Subject-teacher counts kept durably for reuse by later questions about single subjects.
 
-    With ``store`` the counts are written once as Parquet and read back by every later call,
-    so a rerun or a second subject reads the small stored table instead of the log; a filter
-    on ``subject`` is pushed into that scan. Without ``store`` they are checkpointed in the
-    session's checkpoint folder and reused within the session.
+    With ``store`` the counts are written once per version of the log (its files, sizes and
+    modification times) under ``store/version=<tag>`` and read back by every later call, so a
+    rerun or a second subject reads the small stored table instead of the log, while a
+    changed log gets fresh counts; a filter on ``subject`` is pushed into that scan. Without
+    ``store`` they are checkpointed in the session's checkpoint folder and reused by the
+    returned frame.
     """
     if store is None:
         return materialize(pair_counts(read_table(spark, LOG, path=log)))
+    target = f"{store.rstrip('/')}/version={version_tag(spark, log)}"
     try:
-        return spark.read.parquet(store)
+        return spark.read.parquet(target)
     except AnalysisException:
-        pair_counts(read_table(spark, LOG, path=log)).write.mode("errorifexists").parquet(store)
-        return spark.read.parquet(store)
+        pair_counts(read_table(spark, LOG, path=log)).write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target)
 
 
 def top_teachers_in_subject(

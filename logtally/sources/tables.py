@@ -6,6 +6,8 @@ or an explicit path for each input, so a caller can point one job at any copy of
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,3 +23,14 @@ def table_path(name: str, tables: str | None = None, path: str | None = None) ->
 def read_table(spark: SparkSession, name: str, tables: str | None = None, path: str | None = None) -> DataFrame:
     """Lazy Parquet scan of one table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(name, tables, path))
+
+
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """The files of a table with their sizes and modification times; no contents are read."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return tuple(sorted(tuple(row) for row in files.collect()))
+
+
+def version_tag(spark: SparkSession, path: str) -> str:
+    """A short stable name for the current version of a table's files."""
+    return hashlib.sha256(repr(table_version(spark, path)).encode()).hexdigest()[:16]

@@ -38,16 +38,29 @@ def test_job_matches_statement(spark, tables, job):
 
 def test_top_teachers_in_subject_reuses_stored_counts(spark, tables, scratch):
     store = os.path.join(scratch, "pair_counts")
-    first = courses.top_teachers_in_subject(spark, tables, subject="datasys", store=store)
+    log = os.path.join(tables, "course_visits.parquet")
+    first = courses.top_teachers_in_subject(spark, log=log, subject="datasys", store=store)
     assert_same_rows(first, tables, statement("top_teachers_in_subject"))
     counts = [r.cnt for r in first.collect()]
     assert counts == sorted(counts, reverse=True)
-    # The stored counts answer later calls without the log: point the log at a missing path.
-    missing_log = os.path.join(scratch, "no-such-log.parquet")
-    again = courses.top_teachers_in_subject(spark, log=missing_log, subject="datasys", store=store)
-    assert again.collect() == first.collect()
-    other = courses.top_teachers_in_subject(spark, log=missing_log, subject="webdev", store=store)
+    stored = [p for p in os.listdir(store) if p.startswith("version=")]
+    assert len(stored) == 1
+    # a second subject and a rerun read the stored counts: no new version is written
+    other = courses.top_teachers_in_subject(spark, log=log, subject="webdev", store=store)
     assert {r.subject for r in other.collect()} <= {"webdev"}
+    assert courses.top_teachers_in_subject(spark, log=log, subject="datasys", store=store).collect() == first.collect()
+    assert [p for p in os.listdir(store) if p.startswith("version=")] == stored
+
+
+def test_stored_counts_follow_a_changed_log(spark, tables, scratch):
+    store = os.path.join(scratch, "pair_counts")
+    log = os.path.join(scratch, "log")
+    visits = spark.read.parquet(os.path.join(tables, "course_visits.parquet"))
+    visits.write.parquet(log)
+    before = courses.top_teachers_in_subject(spark, log=log, subject="datasys", store=store).collect()
+    visits.write.mode("append").parquet(log)  # the log doubles
+    after = courses.top_teachers_in_subject(spark, log=log, subject="datasys", store=store).collect()
+    assert [r.cnt * 2 for r in before] == [r.cnt for r in after]
 
 
 def test_colocated_bottom_teachers_agree(spark, tables):
