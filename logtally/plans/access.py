@@ -57,6 +57,8 @@ __all__ = [
     "hourly_hits_by_province",
     "late_arrivals_by_province",
     "redelivered_records",
+    "clients_per_teacher",
+    "daily_distinct_clients_by_province",
 ]
 
 RULES = "ip_ranges"
@@ -418,3 +420,24 @@ def redelivered_records(spark: SparkSession, tables: str | None = None, *, log:
     """
     ids = read_table(spark, LOG, tables, log).select("record_id")
     return count_by(ids, "record_id", out="copies").where(F.col("copies") > 1)
+
+
+def clients_per_teacher(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
+    """Per requested (subject, teacher): ``subject, teacher, hits, clients``.
+
+    ``clients`` counts distinct client address numbers, which tells broad popularity from a
+    few heavy clients. Rows with a malformed address or requested URL are left out.
+    """
+    rows = _with_request_keys(read_access(spark, tables, log))
+    return rows.groupBy("subject", "teacher").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("ip_num").alias("clients")
+    )
+
+
+def daily_distinct_clients_by_province(
+    spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Distinct client address numbers per (UTC event day, province): ``day, province, clients``."""
+    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("event_time").isNotNull())
+    daily = rows.select(utc_day(F.col("event_time")).alias("day"), "province", "ip_num")
+    return daily.groupBy("day", "province").agg(F.count_distinct("ip_num").alias("clients"))

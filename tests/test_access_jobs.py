@@ -29,6 +29,8 @@ JOBS = [
     "hourly_hits_by_province",
     "late_arrivals_by_province",
     "redelivered_records",
+    "clients_per_teacher",
+    "daily_distinct_clients_by_province",
 ]
 
 
