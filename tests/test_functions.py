@@ -174,3 +174,28 @@ def test_text_lines_round_trip_with_crlf(spark, scratch):
     write_lines(rows, "value", folder, line_sep="\r\n")
     back = read_lines(spark, folder, line_sep="\r\n")
     assert sorted(r.value for r in back.collect()) == ["", "a b", "ünï"]
+
+
+def test_top_and_bottom_differ_on_a_five_item_group(spark):
+    from logtally.operators.ranking import bottom_n_per_group, top_k, top_n_per_group
+
+    counts = spark.createDataFrame(
+        [("g", "a", 5), ("g", "b", 4), ("g", "c", 3), ("g", "d", 3), ("g", "e", 1)], "g string, item string, cnt bigint"
+    )
+    top = [r.item for r in top_n_per_group(counts, ["g"], "cnt", ["item"], 3).orderBy("rn").collect()]
+    bottom = [r.item for r in bottom_n_per_group(counts, ["g"], "cnt", ["item"], 3).orderBy("rn").collect()]
+    assert top == ["a", "b", "c"]
+    assert bottom == ["e", "c", "d"]
+    assert [r.item for r in top_k(counts, "cnt", ["item"], 3).collect()] == ["a", "b", "c"]
+
+
+def test_tuple_lines_are_not_escaped(spark, scratch):
+    import os
+
+    from logtally.sources.text import write_tuples
+
+    folder = os.path.join(scratch, "tuples")
+    write_tuples(spark.createDataFrame([("a,b", 2), ("", 1)], "word string, cnt bigint"), folder)
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == ["(,1)", "(a,b,2)"]
+    with pytest.raises(Exception):
+        write_tuples(spark.createDataFrame([("x", 1)], "word string, cnt bigint"), folder)
