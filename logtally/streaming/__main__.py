@@ -23,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logtally.streaming import access, courses, words
+from logtally.streaming.runner import await_all
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         queries = courses.start_course_ingest(spark, src, args.out, args.quarantine, ck, **common)
     else:
         queries = words.start_word_count(spark, src, args.result, ck, **common)
-    access.await_all(queries)
+    await_all(queries)
     return 0
 
 

@@ -17,6 +17,7 @@ from logtally.plans.access import checked_rules
 from logtally.sources.access_log import parse_access_log, with_access_fields
 from logtally.streaming import ACCESS_SCHEMA
 from logtally.streaming.results import batch_writer, read_result
+from logtally.streaming.runner import start
 
 
 def access_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,16 +40,10 @@ def labelled_stream(
     return found.withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)))
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 def start_quarantine(stream: DataFrame, quarantine: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Malformed lines with a reason, appended exactly once to the Parquet folder ``quarantine``."""
     _, malformed = parse_access_log(stream)
-    return _start(malformed.writeStream.format("parquet").option("path", quarantine), checkpoint, once)
+    return start(malformed.writeStream.format("parquet").option("path", quarantine), checkpoint, once)
 
 
 def start_hits_by_province(
@@ -69,7 +64,7 @@ def start_hits_by_province(
     stream = access_stream(spark, source, files_per_batch)
     counts = labelled_stream(spark, stream, rules).groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
     queries = [
-        _start(
+        start(
             counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)),
             f"{checkpoint}/counts",
             once,
@@ -110,7 +105,7 @@ def start_hourly_hits(
         .select(F.col("window.start").alias("window_start"), "province", "counts")
     )
     writer = hourly.writeStream.outputMode("update").foreachBatch(batch_writer(result))
-    return [_start(writer, checkpoint, once)]
+    return [start(writer, checkpoint, once)]
 
 
 def read_hourly_hits(spark: SparkSession, result: str) -> DataFrame:
@@ -143,7 +138,7 @@ def start_closed_hourly_hits(
         .select(F.col("window.start").alias("window_start"), "province", "counts")
     )
     writer = hourly.writeStream.outputMode("append").format("parquet").option("path", out)
-    return [_start(writer, checkpoint, once)]
+    return [start(writer, checkpoint, once)]
 
 
 def start_access_ingest(
@@ -159,12 +154,6 @@ def start_access_ingest(
     stream = access_stream(spark, source, files_per_batch)
     typed, _ = parse_access_log(stream)
     return [
-        _start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
+        start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
         start_quarantine(stream, quarantine, f"{checkpoint}/quarantine", once),
     ]
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for queries started with ``once`` to finish, re-raising the first failure."""
-    for query in queries:
-        query.awaitTermination()

@@ -10,7 +10,7 @@ from logtally.functions.urls import url_item
 from logtally.operators.ranking import top_n_per_group
 from logtally.sources.course_log import course_views, parse_course_visits
 from logtally.streaming import COURSE_SCHEMA
-from logtally.streaming.access import _start
+from logtally.streaming.runner import start
 from logtally.streaming.results import batch_writer, read_result
 
 
@@ -28,7 +28,7 @@ def start_teacher_popularity(
     """Running views per teacher over every row, kept in the keyed result table ``result``."""
     teachers = course_stream(spark, source, files_per_batch).select(url_item("url").alias("teacher"))
     counts = teachers.groupBy("teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    return [_start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
 
 
 def read_teacher_popularity(spark: SparkSession, result: str) -> DataFrame:
@@ -42,7 +42,7 @@ def start_pair_counts(
     """Running views per well-formed (subject, teacher), kept in the keyed result table ``result``."""
     views = course_views(course_stream(spark, source, files_per_batch))
     counts = views.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    return [_start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
 
 
 def read_top_teachers_per_subject(spark: SparkSession, result: str, n: int = 3) -> DataFrame:
@@ -63,6 +63,6 @@ def start_course_ingest(
     """Typed rows appended exactly once to ``out``, malformed rows (raw url, reason) to ``quarantine``."""
     typed, malformed = parse_course_visits(course_stream(spark, source, files_per_batch))
     return [
-        _start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
-        _start(malformed.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine", once),
+        start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
+        start(malformed.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine", once),
     ]

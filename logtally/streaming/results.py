@@ -5,7 +5,7 @@ Each micro-batch writes the rows it changed (update output mode) into its own fo
 ``<path>/_commits``. Readers see only committed attempts and take, per key, the row of the
 latest batch. A batch that is replayed after a failure writes a new attempt with the same
 rows, so the table never double counts, and no file is ever overwritten or deleted.
-Older batches stay in place; compact them by rewriting :func:`read_result` elsewhere.
+Older batches stay in place; :func:`compact` writes the current table to a new folder.
 """
 
 from __future__ import annotations
@@ -52,3 +52,11 @@ def read_result(spark: SparkSession, path: str, keys: list[str], schema: str | N
         F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
     )
     return latest.select(*keys, *[F.col("_row." + c).alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], out: str) -> None:
+    """Write the current table (latest committed row per key) as plain Parquet to new ``out``.
+
+    The source folder is left as it is; point readers or a new stream at ``out`` afterwards.
+    """
+    read_result(spark, path, keys).write.mode("errorifexists").parquet(out)

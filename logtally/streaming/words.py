@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.tokens import tokens
 from logtally.streaming import LINES_SCHEMA
-from logtally.streaming.access import _start
+from logtally.streaming.runner import start
 from logtally.streaming.results import batch_writer, read_result
 
 
@@ -21,7 +21,7 @@ def start_word_count(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source)
     counts = lines.select(F.explode(tokens("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return [_start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
 
 
 def read_word_count(spark: SparkSession, result: str) -> DataFrame:

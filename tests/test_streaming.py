@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.plans import courses, words
 from logtally.streaming import courses as course_streams
 from logtally.streaming import words as word_streams
+from logtally.streaming.runner import await_all
 
 
 def write_slices(df, order, folder, slices):
@@ -84,9 +85,24 @@ def test_closed_hours_drop_rows_that_arrive_too_late(spark, scratch):
     feed = os.path.join(scratch, "feed")
     lines([(1, ten + 60), (2, ten + 120), (3, half_past_twelve)]).coalesce(1).write.parquet(f"{feed}/slice=00001")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    access_streams.await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
+    await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
     # a row for 10:15 arrives after the watermark (12:30 minus one hour) has closed 10:00-11:00
     lines([(4, ten + 900)]).coalesce(1).write.parquet(f"{feed}/slice=00002")
-    access_streams.await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
+    await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
     written = {(r.window_start.hour, r.province): r.counts for r in spark.read.parquet(out).collect()}
     assert written == {(10, "North"): 2}
+
+
+def test_compacted_table_equals_the_current_result(spark, data_root, scratch):
+    from logtally.streaming.results import compact
+
+    tables = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(os.path.join(tables, "text_lines.parquet"))
+    feed = os.path.join(scratch, "feed")
+    write_slices(lines, "line_id", feed, 2)
+    result = os.path.join(scratch, "result")
+    word_streams.start_word_count(spark, feed, result, os.path.join(scratch, "ck"), files_per_batch=1)[0].awaitTermination()
+    out = os.path.join(scratch, "compacted")
+    compact(spark, result, ["word"], out)
+    current = sorted(tuple(r) for r in word_streams.read_word_count(spark, result).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("word", "cnt").collect()) == current
