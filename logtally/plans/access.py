@@ -30,7 +30,7 @@ from logtally.operators.ranges import (
 )
 from logtally.operators.ranking import top_k, top_n_per_group
 from logtally.plans.courses import utc_day
-from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields, with_access_fields
+from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields
 from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
 from logtally.sources.tables import read_table, table_path, table_version
@@ -131,7 +131,8 @@ def load_ip_rules(spark: SparkSession, tables: str | None = None, *, rules: str
 
 def ip_address_numbers(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
     """Each distinct raw client address with its number, NULL when it cannot convert."""
-    parsed = with_access_fields(read_table(spark, LOG, tables, log).select("line"))
+    fields = spread(raw_access_fields(read_table(spark, LOG, tables, log).select("line")).drop("line"))
+    parsed = type_access_fields(fields)
     return parsed.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.first("ip_num").alias("ip_num"))
 
 
