@@ -214,9 +214,11 @@ def _hits_inside(rows: DataFrame, rules: DataFrame, profile: RangeProfile) -> Da
 
 LOOKUP_FUNCTION = "ip2province"
 
+# Hits are counted per address first, so the Python function runs once per distinct client
+# rather than once per request.
 HITS_BY_PROVINCE_SQL = """
-SELECT ip2province(ip_num) AS province, count(*) AS counts
-FROM access_rows
+SELECT ip2province(ip_num) AS province, CAST(sum(hits) AS BIGINT) AS counts
+FROM (SELECT ip_num, count(*) AS hits FROM access_rows GROUP BY ip_num)
 GROUP BY ip2province(ip_num)
 ORDER BY counts DESC
 """
