@@ -7,9 +7,9 @@ the overall teacher ranking counts every row. Repeated deliveries count as views
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logtally.functions.urls import url_item
 from logtally.operators.aggregates import count_by, nest_by
@@ -42,7 +42,7 @@ def _log(spark: SparkSession, tables: str | None, log: str | None) -> DataFrame:
     return read_table(spark, LOG, tables, log)
 
 
-def utc_day(ts) -> F.Column:
+def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / micros_per_day).cast("int"))
