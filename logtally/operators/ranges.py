@@ -248,8 +248,10 @@ def register_range_lookup(
 
     The ranges must be disjoint (checked unless ``validate`` is false) and at most ``max_rows``
     of them are accepted, because the function ships a sorted copy of them to every executor
-    and answers each batch of points with a vectorised binary search. A NULL point gives NULL.
-    For joins written with the DataFrame API prefer :func:`range_lookup`, which stays in the JVM.
+    and answers each batch of points with a vectorised binary search. A NULL point gives NULL;
+    a batch holding NULLs reaches pandas as doubles, so points are exact below ``2**53`` (every
+    IPv4 number is). For joins written with the DataFrame API prefer :func:`range_lookup`,
+    which stays in the JVM.
     """
     usable = ranges.where(F.col(lo) <= F.col(hi)).select(lo, hi, label).distinct()
     if validate:
