@@ -13,7 +13,8 @@ def count_by(df: DataFrame, *keys: str, out: str = "cnt", colocate: list[str] |
     per task rather than one shuffled row per occurrence. ``colocate`` first hash-partitions
     the raw rows by a prefix of the keys so that a later step grouped by that prefix needs no
     second exchange; it shuffles raw rows instead of partial counts, so it only pays off when
-    the keys have few repeats.
+    the keys have few repeats, and every row of a hot prefix lands in one task (adaptive
+    execution does not split a repartition by key). Leave it off for skewed data.
     """
     if colocate:
         df = df.repartition(*colocate)

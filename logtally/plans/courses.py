@@ -79,7 +79,8 @@ def bottom_teachers_per_subject(
 
     With ``colocate`` the raw views are hash-partitioned by subject before counting, so the
     counts and the ranking share one exchange. That ships every view instead of partial
-    counts, so it only pays off when (subject, teacher) pairs repeat little.
+    counts and puts all views of one subject in one task, so it only pays off when pairs
+    repeat little and no subject dominates; the default two small exchanges are safer.
     """
     views = course_views(_log(spark, tables, log).select("url"))
     counts = count_by(views, "subject", "teacher", colocate=["subject"] if colocate else None)
