@@ -266,12 +266,33 @@ def overlapping_ip_rules(spark: SparkSession, tables: str | None = None, *, rule
     return pairs
 
 
+def labelled_addresses(
+    spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
+) -> DataFrame:
+    """One row per distinct address number: ``ip_num, hits, province, matched``.
+
+    The rows are counted per address before the lookup, so each address is looked up once
+    and a client sending a large share of the log is a single row after the map side.
+    """
+    usable, profile = checked_rules(spark, tables, rules)
+    per_address = count_by(read_access(spark, tables, log).select("ip_num"), "ip_num", out="hits")
+    found = range_lookup(
+        per_address, usable, "ip_num", "snum", "enum", "province", out="_province", default=None, profile=profile
+    )
+    return found.select(
+        "ip_num",
+        "hits",
+        F.coalesce(F.col("_province"), F.lit(UNKNOWN_PROVINCE)).alias("province"),
+        F.col("_province").isNotNull().alias("matched"),
+    )
+
+
 def unmatched_client_addresses(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
     """Address numbers no rule holds, with their hits: ``ip_num, hits``."""
-    rows = labelled_access(spark, tables, rules=rules, log=log).where(~F.col("matched"))
-    return count_by(rows, "ip_num", out="hits")
+    addresses = labelled_addresses(spark, tables, rules=rules, log=log)
+    return addresses.where(~F.col("matched")).select("ip_num", "hits")
 
 
 def hits_per_rule(
@@ -298,9 +319,13 @@ def top_provinces(
 def distinct_clients_by_province(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
-    """Exact number of distinct address numbers per province: ``province, clients``."""
-    rows = labelled_access(spark, tables, rules=rules, log=log)
-    return rows.groupBy("province").agg(F.count_distinct("ip_num").alias("clients"))
+    """Exact number of distinct address numbers per province: ``province, clients``.
+
+    A province is a function of the address, so the distinct addresses are found first and
+    only they are looked up and counted.
+    """
+    addresses = labelled_addresses(spark, tables, rules=rules, log=log)
+    return addresses.groupBy("province").agg(F.count(F.lit(1)).alias("clients"))
 
 
 def approx_distinct_clients_by_province(
