@@ -465,7 +465,12 @@ def clients_per_teacher(spark: SparkSession, tables: str | None = None, *, log:
 def daily_distinct_clients_by_province(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
-    """Distinct client address numbers per (UTC event day, province): ``day, province, clients``."""
-    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("event_time").isNotNull())
-    daily = rows.select(utc_day(F.col("event_time")).alias("day"), "province", "ip_num")
-    return daily.groupBy("day", "province").agg(F.count_distinct("ip_num").alias("clients"))
+    """Distinct client address numbers per (UTC event day, province): ``day, province, clients``.
+
+    The distinct (day, address) pairs are found first, so each is looked up once.
+    """
+    usable, profile = checked_rules(spark, tables, rules)
+    rows = read_access(spark, tables, log).where(F.col("event_time").isNotNull())
+    pairs = rows.select(utc_day(F.col("event_time")).alias("day"), "ip_num").distinct()
+    found = range_lookup(pairs, usable, "ip_num", "snum", "enum", "province", profile=profile)
+    return found.groupBy("day", "province").agg(F.count(F.lit(1)).alias("clients"))
