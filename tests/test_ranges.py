@@ -118,3 +118,18 @@ def test_results_do_not_depend_on_partitioning(spark):
         counts = count_by(rows.repartition(parts), "g", "k")
         answers.add(tuple(sorted(tuple(r) for r in top_n_per_group(counts, ["g"], "cnt", ["k"], 3).collect())))
     assert len(answers) == 1
+
+
+def test_extreme_bounds_match_brute_force(spark):
+    big = 2**62
+    rules = [(-10, -1, "neg"), (big, big + 5, "high"), (0, 2**40, "wide")]
+    points = [-5, -11, 0, 2**40, 2**40 + 1, big + 3, -(2**63), 2**63 - 1]
+    r, p = frames(spark, rules, points)
+    got = sorted((row.pid, row.label) for row in range_join(p, r, "x", "lo", "hi").collect())
+    want = sorted((i, lab) for i, x in enumerate(points) for lo, hi, lab in rules if lo <= x <= hi)
+    assert got == want
+    labels = {row.pid: row.label for row in range_lookup(p, r, "x", "lo", "hi", "label").collect()}
+    assert labels == {i: next((lab for lo, hi, lab in rules if lo <= x <= hi), "未知") for i, x in enumerate(points)}
+    # one range over the whole 64-bit domain: its width overflows a long
+    everything = spark.createDataFrame([(-(2**63), 2**63 - 1, "all")], "lo bigint, hi bigint, label string")
+    assert range_join(p, everything, "x", "lo", "hi").count() == len(points)
