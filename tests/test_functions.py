@@ -199,3 +199,28 @@ def test_tuple_lines_are_not_escaped(spark, scratch):
     assert sorted(r.value for r in spark.read.text(folder).collect()) == ["(,1)", "(a,b,2)"]
     with pytest.raises(Exception):
         write_tuples(spark.createDataFrame([("x", 1)], "word string, cnt bigint"), folder)
+
+
+def reference_fold(fragments):
+    """(acc << 8) | fragment from 0, in 64-bit two's complement."""
+    acc = 0
+    for value in fragments:
+        acc = ((acc << 8) | value) & (2**64 - 1)
+    return acc - 2**64 if acc >= 2**63 else acc
+
+
+def test_fold_equals_a_left_fold_for_any_fragment_count(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cases = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(st.integers(0, 9_999_999_999), min_size=1, max_size=12), st.integers(0, 2))
+    def collect(fragments, trailing_dots):
+        cases.append((".".join(str(f) for f in fragments) + "." * trailing_dots, reference_fold(fragments)))
+
+    collect()
+    frame = spark.createDataFrame([(text,) for text, _ in cases], "v string")
+    got = [row[0] for row in frame.select(ip_number("v")).collect()]
+    assert got == [want for _, want in cases]
