@@ -224,3 +224,28 @@ def test_fold_equals_a_left_fold_for_any_fragment_count(spark):
     frame = spark.createDataFrame([(text,) for text, _ in cases], "v string")
     got = [row[0] for row in frame.select(ip_number("v")).collect()]
     assert got == [want for _, want in cases]
+
+
+def reference_tokens(line):
+    """Empty line: one empty token; only spaces: none; else strip trailing spaces, split on each."""
+    if line == "":
+        return [""]
+    stripped = line.rstrip(" ")
+    return [] if stripped == "" else stripped.split(" ")
+
+
+def test_tokens_match_the_rule_on_generated_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines = []
+
+    @settings(max_examples=80, deadline=None)
+    @given(st.text(alphabet=[" ", "a", "B", ",", "\t", " ", "　", "é"], max_size=12))
+    def collect(line):
+        lines.append(line)
+
+    collect()
+    frame = spark.createDataFrame([(line,) for line in lines], "v string")
+    got = [row[0] for row in frame.select(tokens("v")).collect()]
+    assert got == [reference_tokens(line) for line in lines]
