@@ -35,6 +35,9 @@ def labelled_stream(
     usable, profile = checked_rules(spark, rules=rules)
     if not profile.broadcastable(max_rules):
         raise ValueError(f"{profile.expanded_rows} rule rows are too many to broadcast to a stream")
+    # The static side of a stream-static join is evaluated again for every micro-batch; keep
+    # the checked, size-bounded rules in memory instead of re-reading them each time.
+    usable = usable.cache()
     rows = with_access_fields(stream).where(F.col("reason").isNull()).drop("reason", "line")
     found = range_lookup(rows, usable, "ip_num", "snum", "enum", "province", profile=profile)
     return found.withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)))
