@@ -67,8 +67,9 @@ LOG = "access_records"
 # Largest number of expanded rule rows broadcast to every executor by the counting jobs.
 MAX_BROADCAST_RULE_ROWS = DEFAULT_MAX_BROADCAST_ROWS
 
-# log2 of the bucket count of each distinct-count sketch (about 1.6% relative error at 12).
-DISTINCT_ESTIMATE_LG_K = 12
+# log2 of the bucket count of each distinct-count sketch: 14 gives about 0.8% standard
+# error, so a 5% bound holds with a wide margin, for 16 KB per province.
+DISTINCT_ESTIMATE_LG_K = 14
 
 
 def read_rules(spark: SparkSession, tables: str | None = None, rules: str | None = None) -> DataFrame:
@@ -338,8 +339,8 @@ def approx_distinct_clients_by_province(
 ) -> DataFrame:
     """Estimated distinct address numbers per province: ``province, clients_est``.
 
-    Each province keeps a mergeable HyperLogLog sketch of ``2**lg_k`` buckets (about 1.6%
-    relative error at the default 12), built map-side so no address list is ever shuffled.
+    Each province keeps a mergeable HyperLogLog sketch of ``2**lg_k`` buckets (about 0.8%
+    standard error at the default 14), built map-side so no address list is ever shuffled.
     Small provinces stay in the sketch's exact list mode and count exactly.
     """
     rows = labelled_access(spark, tables, rules=rules, log=log)
