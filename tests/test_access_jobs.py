@@ -102,3 +102,16 @@ def test_changed_rules_are_checked_again(spark, scratch):
     write(second, [(0, 15), (10, 19)])
     with pytest.raises(OverlappingRangesError):
         access.checked_rules(spark, rules=second)
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_days_and_hours_do_not_depend_on_the_session_zone(spark, data_root, zone):
+    tables = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same_rows(access.daily_hits_by_province(spark, tables), tables, statement("daily_hits_by_province"))
+        starts = access.hourly_hits_by_province(spark, tables).selectExpr("unix_seconds(window_start) % 3600 AS r")
+        assert [row.r for row in starts.distinct().collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
