@@ -12,7 +12,8 @@ operators turn it into hash or sort-merge joins with a bucketing scheme by *leve
 Every range expands to one or two rows whatever its width. A range at level ``L`` is wider
 than ``2**(L - LEVEL_STEP)``, so for disjoint ranges a point meets at most
 ``2**LEVEL_STEP + 1`` candidates per level and no bucket grows with the data. The distinct
-levels (at most 64, usually a handful) are the only thing collected to the driver.
+levels (at most 17 with 4-bit steps, usually a handful) are the only thing collected to
+the driver.
 
 Ranges are inclusive at both ends; ranges with ``lo > hi`` or a NULL bound match nothing.
 """
