@@ -181,6 +181,8 @@ def hits_by_province(
     if jdbc_url is not None:
         from logtally.sources.jdbc import append_by_position
 
+        # one row per province: keep it so the append and the caller share one computation
+        counts = counts.cache()
         append_by_position(counts, jdbc_url, jdbc_table, jdbc_properties or {})
     return counts
 
