@@ -46,7 +46,8 @@ def word_count(
     """``word, cnt`` over all lines, highest count first; the empty token is a word.
 
     With ``out`` the counts are also written as a text folder of ``(word,cnt)`` lines; the
-    folder must not exist yet.
+    folder must not exist yet. The returned frame is computed again when it is read; cache it
+    first if both are needed and the vocabulary fits in executor memory and disk.
     """
     counts = count_by(words_of(_lines(spark, tables, lines).select("value")), "word")
     ordered = counts.orderBy(F.col("cnt").desc(), F.col("word"))
