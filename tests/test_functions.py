@@ -249,3 +249,14 @@ def test_tokens_match_the_rule_on_generated_lines(spark):
     frame = spark.createDataFrame([(line,) for line in lines], "v string")
     got = [row[0] for row in frame.select(tokens("v")).collect()]
     assert got == [reference_tokens(line) for line in lines]
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    from logtally.operators.layout import spread
+
+    wide = spark.range(0, 100, 1, 8)
+    assert spread(wide, 4) is wide
+    narrow = spark.range(0, 100, 1, 1)
+    spread_out = spread(narrow, 4)
+    assert spread_out.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
