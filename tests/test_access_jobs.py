@@ -115,3 +115,17 @@ def test_days_and_hours_do_not_depend_on_the_session_zone(spark, data_root, zone
         assert [row.r for row in starts.distinct().collect()] == [0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_an_unreadable_rule_line_fails_the_job(spark, scratch):
+    # made-up rule lines: the second has a non-numeric start, the third too few fields
+    rules = os.path.join(scratch, "rules.parquet")
+    spark.createDataFrame(
+        [(1, "a|b|0|9|c|x|P|z"), (2, "a|b|ten|19|c|x|Q|z"), (3, "a|b|20|29")], "rule_id BIGINT, line STRING"
+    ).write.parquet(rules)
+    with pytest.raises(Exception, match="unreadable range rule line"):
+        access.load_ip_rules(spark, rules=rules).collect()
+    with pytest.raises(Exception, match="unreadable range rule line"):
+        access.checked_rules(spark, rules=rules)
+    # the overlap report reads what it can instead
+    assert access.overlapping_ip_rules(spark, rules=rules).count() == 0
