@@ -133,3 +133,19 @@ def test_extreme_bounds_match_brute_force(spark):
     # one range over the whole 64-bit domain: its width overflows a long
     everything = spark.createDataFrame([(-(2**63), 2**63 - 1, "all")], "lo bigint, hi bigint, label string")
     assert range_join(p, everything, "x", "lo", "hi").count() == len(points)
+
+
+def test_shuffled_lookup_keeps_every_row_of_a_hot_point(spark):
+    from pyspark.sql import functions as F
+
+    r, _ = frames(spark, RULES, [])
+    # a third of the rows share one point
+    points = spark.range(0, 3000).select(
+        F.col("id").cast("int").alias("pid"),
+        F.when(F.col("id") % 3 == 0, F.lit(15)).otherwise(F.col("id") * 37 % 70000).cast("bigint").alias("x"),
+    )
+    shuffled = range_lookup(points, r, "x", "lo", "hi", "label", max_broadcast_rows=0)
+    broadcast = range_lookup(points, r, "x", "lo", "hi", "label")
+    assert shuffled.count() == 3000
+    assert sorted(tuple(row) for row in shuffled.collect()) == sorted(tuple(row) for row in broadcast.collect())
+    assert shuffled.where("x = 15 AND label = 'A'").count() == 1000
