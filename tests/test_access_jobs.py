@@ -129,3 +129,16 @@ def test_an_unreadable_rule_line_fails_the_job(spark, scratch):
         access.checked_rules(spark, rules=rules)
     # the overlap report reads what it can instead
     assert access.overlapping_ip_rules(spark, rules=rules).count() == 0
+
+
+def test_address_parsing_does_not_depend_on_ansi_mode(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip(f"{tables} is absent")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for job in ("ingest_access_log", "ip_address_numbers", "hits_by_province"):
+            assert_same_rows(getattr(access, job)(spark, tables), tables, statement(job))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

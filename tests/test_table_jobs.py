@@ -90,3 +90,16 @@ def test_quarantine_takes_every_malformed_line(spark, tables, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad"))
     total = spark.read.parquet(os.path.join(tables, "person_records.parquet")).count()
     assert typed.count() + bad.count() == total
+
+
+@pytest.mark.parametrize("module,job", [(persons, "load_person_records"), (words, "tokenize_lines")])
+def test_parsing_does_not_depend_on_ansi_mode(spark, data_root, module, job):
+    tables = os.path.join(data_root, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip(f"{tables} is absent")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(getattr(module, job)(spark, tables), tables, statement(job))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
