@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from logtally.llm.storage import saved
 
-ORDER = 5
+ORDER = 6
 #: The token that ends every text. No word holds a line feed.
 END = b"\n"
 #: A context is kept if it leads to a byte in at least this share of all positions, which
 #: bounds the trie to a million entries for each order, whatever the corpus.
-CONTEXT_SHARE = 1e-6
+CONTEXT_SHARE = 2e-7
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
 _WORDS_HELD = 500_000
@@ -153,7 +153,7 @@ class Trie:
             total = self.totals[node] - np.where(from_longer, self.excluded[last[at]], 0)
             escapes = self.symbols[node] - np.where(from_longer, self.symbols[last[at]], 0)
             entry, seen = _find(self.entries, key)
-            share = np.where(seen, self.counts[entry], escapes) / np.maximum(total + escapes, 1)
+            share = np.where(seen, self.counts[entry] - 0.5, escapes / 2) / np.maximum(total, 1)
             result[at] += np.log10(np.where(share > 0, share, 1))
             last[at] = node
             done = np.zeros(len(packed), bool)
