@@ -77,8 +77,9 @@ def identify_language(
     label: str = "lang",
     sample: int = 20_000,
     least: float = 0.5,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """``docs`` with ``language, probability, identified`` added last.
+    """The columns ``keep`` of ``docs`` (all by default) and ``language, probability, identified``.
 
     ``text``, ``host``, ``domain``, ``suffix`` and ``declared`` are columns of ``docs``; what is
     null gives no evidence. ``identified`` is false when the text has no letters or no language
@@ -88,7 +89,7 @@ def identify_language(
     names, table = fit_text_model(labelled, label_text, label, sample)
     none = F.lit(None).cast("string")
     if not names:
-        return docs.withColumns({"language": none, "probability": F.lit(0.0), "identified": F.lit(False)})
+        return docs.select(keep or docs.columns).withColumns({"language": none, "probability": F.lit(0.0), "identified": F.lit(False)})
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def weigh(texts: pd.Series) -> pd.Series:
@@ -96,7 +97,7 @@ def identify_language(
         return pd.Series([(WEIGHT * (c @ logs)).tolist() if (c := trigrams(t)).any() else None for t in texts])
 
     code = F.lower(F.regexp_extract(F.coalesce(none if declared is None else declared, F.lit("")), "^[A-Za-z]+", 0))
-    kept = docs.columns
+    kept = keep or docs.columns
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"),
         F.pandas_udf(weigh, "array<double>")(text).alias("logs"),
@@ -156,17 +157,14 @@ def _shares(sums: str, above: Column, size: int) -> Column:
     return F.array(*((F.col(sums)[k] + SMOOTHING * above[k]) / (n + SMOOTHING) for k in range(size)))
 
 
-def identify_pages(pages: DataFrame, labelled: DataFrame, url: str = "url", html: str = "html", **options) -> DataFrame:
-    """:func:`identify_language` for web pages: visible text, ``<html lang>`` and the address are the evidence."""
+def page_evidence(url: str = "url", html: str = "html") -> dict[str, Column]:
+    """What :func:`identify_language` can use of a web page: visible text, address and ``<html lang>``."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    visible = F.regexp_replace(F.col(html), r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
-    return identify_language(
-        pages,
-        labelled,
-        text=visible,
-        host=host,
-        domain=F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1),
-        suffix=F.regexp_extract(host, r"([^.]+)$", 1),
-        declared=F.regexp_extract(F.col(html), r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]+)""", 1),
-        **options,
-    )
+    markup = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;"
+    return {
+        "text": F.regexp_replace(F.col(html), markup, " "),
+        "host": host,
+        "domain": F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1),
+        "suffix": F.regexp_extract(host, r"([^.]+)$", 1),
+        "declared": F.regexp_extract(F.col(html), r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]+)""", 1),
+    }
