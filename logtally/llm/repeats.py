@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,13 +98,8 @@ def _runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield first + offset, n, at - first, hashes(at, at + SEED), hashes(first, first + n - 1 + length) ^ place
 
 
-def _pack(texts: pd.Series) -> pd.Series:
-    packer = zstandard.ZstdCompressor()
-    return pd.Series([None if t is None else packer.compress(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
-
-
-def _unpack(data: bytes | None) -> bytes:
-    return b"" if data is None else zstandard.ZstdDecompressor().decompress(bytes(data))
+def _bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
 
 def _find_runs(length: int):
@@ -114,7 +108,7 @@ def _find_runs(length: int):
             for at in range(0, len(frame), 200):
                 found, keys = [], []
                 for key, text in zip(frame["key"].iloc[at : at + 200], frame["text"].iloc[at : at + 200], strict=True):
-                    for part in _runs((text or "").encode("utf-8", "surrogatepass"), length):
+                    for part in _runs(_bytes(text), length):
                         found.append(part)
                         keys.append(np.full(len(part[0]), key))
                 if found:
@@ -126,17 +120,18 @@ def _find_runs(length: int):
 
 
 def _cut_snippets(length: int):
-    """From packed texts and their open runs to one row per run with the bytes that its windows cover."""
+    """From texts and their open runs to one row per run with the bytes that its windows cover."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, packed, runs in zip(frame["key"], frame["packed"], frame["runs"], strict=True):
-                data = _unpack(packed)
-                rows = pd.DataFrame(list(runs)) if isinstance(runs[0], dict) else pd.DataFrame([r.asDict() for r in runs])
-                rows["key"] = key
-                pieces = [data[a : a + n - 1 + length] for a, n in zip(rows["first"], rows["n"], strict=True)]
-                rows["bytes"] = pd.Series(pieces, dtype=object)
-                yield rows[["seed", "key", "first", "n", "place", "open", "bytes"]]
+            for at in range(0, len(frame), 200):
+                part, rows = frame.iloc[at : at + 200], []
+                for key, text, runs in zip(part["key"], part["text"], part["runs"], strict=True):
+                    data = _bytes(text)
+                    for r in runs:
+                        piece = data[r["first"] : r["first"] + r["n"] - 1 + length]
+                        rows.append((r["seed"], key, r["first"], r["n"], r["place"], r["open"], piece))
+                yield pd.DataFrame(rows, columns=["seed", "key", "first", "n", "place", "open", "bytes"])
 
     return run
 
@@ -145,7 +140,7 @@ def _compare_windows(length: int):
     """Windows of open runs that equal one of another run with the same seed, as runs of starts."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["seed", "lo", "hi"]):
+        for frame in whole_groups((f.iloc[a : a + 2000] for f in frames for a in range(0, len(f), 2000)), ["seed", "lo", "hi"]):
             pieces, n = [bytes(b) for b in frame["bytes"]], frame["n"].to_numpy(np.int64)
             offset = np.cumsum([0, *map(len, pieces)])[:-1]
             row = np.repeat(np.arange(len(frame)), n)
@@ -194,8 +189,7 @@ def repeated_runs(docs: DataFrame, text: str = "text", length: int = 400, block:
     repeated = runs.join(classes.where("times > 1").select("seed", "whole"), ["seed", "whole"], "left_semi")
     opened = classes.join(seeds, "seed", "left_semi").select("seed", "run.*", (F.col("times") == 1).alias("open"))
     opened = opened.groupBy("key").agg(F.collect_list(F.struct("seed", "first", "n", "place", "open")).alias("runs"))
-    packed = texts.select("key", F.pandas_udf(_pack, "binary")("text").alias("packed"))
-    snippets = packed.join(opened, "key").dropDuplicates(["key"]).mapInPandas(
+    snippets = texts.join(opened, "key").dropDuplicates(["key"]).mapInPandas(
         _cut_snippets(length), "seed long, key long, first int, n short, place short, open boolean, bytes binary"
     )
     dealt = pair_blocks(saved(snippets), "seed", F.struct("key", "first"), block)
@@ -215,23 +209,20 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     """
     runs = repeated_runs(docs, text, length).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     runs = saved(runs)
-    rows = docs.select(
-        F.col(id).alias("id"), F.coalesce(_text_key(F.col(text)), F.lit(0)).alias("key"), F.pandas_udf(_pack, "binary")(F.col(text)).alias("packed")
-    )
+    rows = docs.select(F.col(id).alias("id"), F.coalesce(_text_key(F.col(text)), F.lit(0)).alias("key"), F.col(text).alias("text"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for packed, found in zip(frame["packed"], frame["runs"], strict=True):
-                data = _unpack(packed)
-                spans = merge_runs([(r["first"], r["n"]) for r in found] if found is not None else [], length)
-                edges = [0, *(x for span in spans for x in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                out.append((len(data), [{"start": a, "end": b} for a, b in spans], kept))
-            result = pd.DataFrame(out, columns=["n_bytes", "spans", "kept"])
-            result.insert(0, id, frame["id"].to_numpy())
-            yield result
+            for at in range(0, len(frame), 200):
+                part, out = frame.iloc[at : at + 200], []
+                for number, text, found in zip(part["id"], part["text"], part["runs"], strict=True):
+                    data = _bytes(text)
+                    spans = merge_runs([(r["first"], r["n"]) for r in found] if found is not None else [], length)
+                    edges = [0, *(x for span in spans for x in span), len(data)]
+                    kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                    out.append((number, len(data), [{"start": a, "end": b} for a, b in spans], kept))
+                yield pd.DataFrame(out, columns=[id, "n_bytes", "spans", "kept"])
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"`{id}` {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
-    return rows.join(runs, "key", "left").select("id", "packed", "runs").mapInPandas(cut, schema)
+    return rows.join(runs, "key", "left").select("id", "text", "runs").mapInPandas(cut, schema)
