@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.blocks import pair_blocks, whole_groups
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, small_batches
 
 #: Strings of this many bytes choose the sampled positions.
 SEED = 64
@@ -207,8 +207,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     Null and empty texts have no bytes. Repeated rows are copies of each other and lose all of
     a text that is long enough.
     """
-    runs = repeated_runs(docs, text, length).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    runs = saved(runs)
+    with small_batches(docs.sparkSession):
+        runs = repeated_runs(docs, text, length).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+        runs = saved(runs)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(_text_key(F.col(text)), F.lit(0)).alias("key"), F.col(text).alias("text"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,4 +226,5 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"`{id}` {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
-    return rows.join(runs, "key", "left").select("id", "text", "runs").mapInPandas(cut, schema)
+    with small_batches(docs.sparkSession):
+        return saved(rows.join(runs, "key", "left").select("id", "text", "runs").mapInPandas(cut, schema))
