@@ -27,18 +27,16 @@ def materialize(df: DataFrame, directory: str | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Round-robin rows over ``min_partitions`` tasks when ``df`` arrives in fewer.
 
     A small table stored as one large row group scans as a single task; spreading it lets
-    the CPU-heavy parsing that follows use every core. Inputs that already arrive in at least
-    as many splits as the cluster has cores (any large table) pass through untouched, so this
-    never adds a shuffle at scale. Select only the needed columns before calling it.
+    the CPU-heavy work that follows use every core. No job does this by itself, since it shuffles
+    the input. Select only the needed columns before calling it.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions)
 
 
 def colocate_by(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:

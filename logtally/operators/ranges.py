@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,9 +117,15 @@ def range_join(
     if not profile.levels:
         schema = StructType(points.schema.fields + ranges.schema.fields)
         return points.sparkSession.createDataFrame([], schema)
-    expanded = expand_ranges(ranges, lo, hi)
     if profile.broadcastable(max_broadcast_rows):
-        expanded = F.broadcast(expanded)
+        return _bucket_join(points, F.broadcast(expand_ranges(ranges, lo, hi)), point, lo, hi, profile)
+    # Only distinct points are multiplied by the levels and shuffled to their buckets.
+    keys = points.select(F.col(point).alias("_point")).where(F.col("_point").isNotNull()).distinct()
+    matched = _bucket_join(keys, expand_ranges(ranges, lo, hi), "_point", lo, hi, profile)
+    return points.join(matched, F.col(point) == F.col("_point")).drop("_point")
+
+
+def _bucket_join(points: DataFrame, expanded: DataFrame, point: str, lo: str, hi: str, profile: RangeProfile) -> DataFrame:
     probes = points.withColumn("_probe", F.explode(_probe_keys(F.col(point), profile.levels)))
     cond = (
         (F.col("_probe._level") == F.col("_level"))
@@ -139,6 +146,7 @@ def range_lookup(
     default: str | None = UNKNOWN_PROVINCE,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     profile: RangeProfile | None = None,
+    streaming: bool = False,
 ) -> DataFrame:
     """Add ``out`` (default: ``label``): the label of the range holding each point, or ``default``.
 
@@ -147,18 +155,21 @@ def range_lookup(
 
     Small range sets are broadcast once and probed with one left hash join per level, all in
     the same stage as the scan: the points are never shuffled. Large range sets are joined to the
-    distinct points with a shuffle and the labels joined back on the point value.
+    distinct points with a shuffle and the labels joined back on the point value. Points of a
+    stream (``streaming``) cannot be reduced to distinct ones first, so for them large range
+    sets are joined level by level with a shuffle.
     """
     out = out or label
     profile = profile or profile_ranges(ranges, lo, hi)
     if not profile.levels:
         return points.withColumn(out, F.lit(default).cast("string"))
-    if profile.broadcastable(max_broadcast_rows):
-        return _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profile)
+    small = profile.broadcastable(max_broadcast_rows)
+    if small or streaming:
+        return _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile, small)
     return _lookup_shuffled(points, ranges, point, lo, hi, label, out, default, profile, max_broadcast_rows)
 
 
-def _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profile) -> DataFrame:
+def _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile, small) -> DataFrame:
     # Every level probes an identical broadcast table keyed by struct(level, bucket). Spark
     # sees that the plans are equal, ships the rules once and reuses that exchange for all the
     # per-level left joins; building a fresh frame per level keeps each join a plain one.
@@ -167,7 +178,7 @@ def _lookup_broadcast(points, ranges, point, lo, hi, label, out, default, profil
             F.struct("_level", "_bucket").alias("_key"),
             F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.col(label).alias("label")).alias("_rule"),
         )
-        return F.broadcast(expanded)
+        return F.broadcast(expanded) if small else expanded
 
     result = points
     found = []
@@ -242,43 +253,42 @@ def register_range_lookup(
     hi: str,
     label: str,
     default: str | None = UNKNOWN_PROVINCE,
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     validate: bool = True,
 ):
     """Register ``name(point BIGINT) -> STRING`` for use in SQL text.
 
-    The ranges must be disjoint (checked unless ``validate`` is false) and at most ``max_rows``
-    of them are accepted, because the function ships a sorted copy of them to every executor
-    and answers each batch of points with a vectorised binary search. A NULL point gives NULL;
-    a batch holding NULLs reaches pandas as doubles, so points are exact below ``2**53`` (every
-    IPv4 number is). For joins written with the DataFrame API prefer :func:`range_lookup`,
+    The ranges must be disjoint (checked unless ``validate`` is false). The function ships a
+    sorted copy of them to every executor, as number arrays (20 bytes a range) and a list of
+    the distinct labels, and answers each batch of points with a vectorised binary search. A
+    NULL point gives NULL. Range sets that do not fit the memory of a Python worker need a
+    join: for joins written with the DataFrame API prefer :func:`range_lookup`,
     which stays in the JVM.
     """
     usable = ranges.where(F.col(lo) <= F.col(hi)).select(lo, hi, label).distinct()
     if validate:
         assert_disjoint(usable, lo, hi, [lo, hi, label])
-    bounded = usable.limit(max_rows + 1).toPandas()
-    if len(bounded) > max_rows:
-        raise ValueError(f"more than {max_rows} ranges; use range_lookup for a join instead")
+    bounded = usable.toPandas()
     bounded = bounded.sort_values(lo, kind="mergesort")
     starts = bounded[lo].to_numpy(dtype=np.int64)
     ends = bounded[hi].to_numpy(dtype=np.int64)
-    labels = bounded[label].to_numpy(dtype=object)
-    shared = spark.sparkContext.broadcast((starts, ends, labels, default))
-
-    @F.pandas_udf("string")
-    def lookup(points: pd.Series) -> pd.Series:
-        starts_, ends_, labels_, default_ = shared.value
-        missing = points.isna().to_numpy()
-        values = points.fillna(0).astype("int64").to_numpy()
+    codes, labels = pd.factorize(bounded[label].to_numpy(dtype=object))
+    codes = codes.astype(np.int32)
+    shared = spark.sparkContext.broadcast((starts, ends, codes, labels, default))
+
+    @F.arrow_udf("string")
+    def lookup(points: pa.Array) -> pa.Array:
+        starts_, ends_, codes_, labels_, default_ = shared.value
+        missing = points.is_null().to_numpy(zero_copy_only=False)
+        values = points.fill_null(0).to_numpy(zero_copy_only=False)
         result = np.full(len(values), default_, dtype=object)
         if len(starts_):
             idx = np.searchsorted(starts_, values, side="right") - 1
             safe = np.clip(idx, 0, len(starts_) - 1)
             hit = (idx >= 0) & (values <= ends_[safe])
-            result[hit] = labels_[safe[hit]]
+            found = codes_[safe[hit]]
+            result[hit] = np.where(found >= 0, labels_[found], None) if len(labels_) else None
         result[missing] = None
-        return pd.Series(result, dtype=object)
+        return pa.array(result, pa.string())
 
     spark.udf.register(name, lookup)
     return lookup

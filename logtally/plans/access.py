@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from logtally import UNKNOWN_PROVINCE
 from logtally.functions.urls import url_group, url_has_scheme, url_item
 from logtally.operators.aggregates import count_by
-from logtally.operators.layout import spread
 from logtally.operators.ranges import (
     DEFAULT_MAX_BROADCAST_ROWS,
     RangeProfile,
@@ -80,7 +79,7 @@ def read_rules(spark: SparkSession, tables: str | None = None, rules: str | None
 def read_access(spark: SparkSession, tables: str | None = None, log: str | None = None) -> DataFrame:
     """Well-formed access rows with ``ip, ip_num, event_time, request_url`` (raw line dropped)."""
     scan = read_table(spark, LOG, tables, log).select("record_id", "line", "received_at")
-    fields = spread(raw_access_fields(scan).drop("line"))
+    fields = raw_access_fields(scan).drop("line")
     return type_access_fields(fields).where(F.col("reason").isNull()).drop("reason")
 
 
@@ -132,7 +131,7 @@ def load_ip_rules(spark: SparkSession, tables: str | None = None, *, rules: str
 
 def ip_address_numbers(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
     """Each distinct raw client address with its number, NULL when it cannot convert."""
-    fields = spread(raw_access_fields(read_table(spark, LOG, tables, log).select("line")).drop("line"))
+    fields = raw_access_fields(read_table(spark, LOG, tables, log).select("line")).drop("line")
     parsed = type_access_fields(fields)
     return parsed.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.first("ip_num").alias("ip_num"))
 
@@ -215,14 +214,14 @@ def _hits_inside(rows: DataFrame, rules: DataFrame, profile: RangeProfile) -> Da
     return range_join(per_address, rules, "ip_num", "snum", "enum", limit, profile).drop("ip_num")
 
 
-LOOKUP_FUNCTION = "ip2province"
+LOOKUP_FUNCTION = "province_of_address"
 
 # Hits are counted per address first, so the Python function runs once per distinct client
 # rather than once per request.
 HITS_BY_PROVINCE_SQL = """
-SELECT ip2province(ip_num) AS province, CAST(sum(hits) AS BIGINT) AS counts
+SELECT province_of_address(ip_num) AS province, CAST(sum(hits) AS BIGINT) AS counts
 FROM (SELECT ip_num, count(*) AS hits FROM access_rows GROUP BY ip_num)
-GROUP BY ip2province(ip_num)
+GROUP BY province_of_address(ip_num)
 ORDER BY counts DESC
 """
 
@@ -233,18 +232,18 @@ def register_province_function(
     """Register ``name(ip_num BIGINT) -> STRING`` for SQL text; NULL in gives NULL out.
 
     The rules are checked first (unreadable or overlapping rules fail), then a sorted copy of
-    them, at most ``MAX_BROADCAST_RULE_ROWS``, is shipped to the executors.
+    them is shipped to the executors.
     """
     usable, _ = checked_rules(spark, tables, rules)
     return register_range_lookup(
-        spark, name, usable, "snum", "enum", "province", max_rows=MAX_BROADCAST_RULE_ROWS, validate=False
+        spark, name, usable, "snum", "enum", "province", validate=False
     )
 
 
 def hits_by_province_ranked(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
 ) -> DataFrame:
-    """Hits per province counted in SQL text through ``ip2province``, highest count first."""
+    """Hits per province counted in SQL text through ``province_of_address``, highest count first."""
     register_province_function(spark, tables, rules=rules)
     read_access(spark, tables, log).select("ip_num").createOrReplaceTempView("access_rows")
     return spark.sql(HITS_BY_PROVINCE_SQL)
@@ -314,8 +313,8 @@ def hits_per_rule(
 def top_provinces(
     spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None, k: int = 3
 ) -> DataFrame:
-    """The ``k`` matched provinces with most hits, ties by province: ``province, counts``."""
-    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("matched"))
+    """The ``k`` known provinces with most hits, ties by province: ``province, counts``."""
+    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("province") != UNKNOWN_PROVINCE)
     return top_k(count_by(rows, "province", out="counts"), "counts", ["province"], k)
 
 

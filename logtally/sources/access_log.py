@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.ipv4 import fold_fragments, ip_fragments, ip_is_wellformed
 
-# Latest second that still fits a timestamp (9999-12-31T23:59:59Z).
-MAX_EPOCH_SECONDS = 253402300799
+# Latest whole second that a timestamp can hold (64 bits of microseconds).
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def field(line: Column, index: int, sep: str = "|") -> Column:
@@ -29,7 +29,7 @@ def field(line: Column, index: int, sep: str = "|") -> Column:
 
 
 def epoch_seconds_to_timestamp(text: Column) -> Column:
-    """Whole seconds since 1970-01-01 UTC as a timestamp; NULL unless ASCII digits."""
+    """Whole seconds since 1970-01-01 UTC as a timestamp; NULL unless ASCII digits that a timestamp can hold."""
     seconds = F.when(text.rlike(r"^[0-9]{1,19}\z"), text.try_cast("bigint"))
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(name: str, tables: str | None = None, path: str | None = None) -> str:
@@ -26,9 +27,10 @@ def read_table(spark: SparkSession, name: str, tables: str | None = None, path:
 
 
 def table_version(spark: SparkSession, path: str) -> tuple:
-    """The files of a table with their sizes and modification times; no contents are read."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    return tuple(sorted(tuple(row) for row in files.collect()))
+    """Fingerprint of a table's files, their sizes and modification times; no contents are read."""
+    files = spark.read.format("binaryFile").load(path)
+    seen = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime") for seed in (1, 2)]
+    return tuple(files.agg(F.count("*"), F.sum("length"), *map(F.bit_xor, seen)).first())
 
 
 def version_tag(spark: SparkSession, path: str) -> str:

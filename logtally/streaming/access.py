@@ -1,8 +1,8 @@
 """Streaming jobs over a growing folder of access-log Parquet files (``record_id, line, received_at``).
 
 The range rules are a fixed table: they are checked once when a query starts (unreadable or
-overlapping rules fail it) and broadcast to the stream, so labelling a row costs a few hash
-probes and never a shuffle.
+overlapping rules fail it). Rules of moderate size are broadcast to the stream, so labelling a
+row costs a few hash probes and no shuffle; larger ones are joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -33,13 +33,11 @@ def labelled_stream(
 ) -> DataFrame:
     """Well-formed rows of ``stream`` with ``ip_num``, ``event_time`` and ``province``."""
     usable, profile = checked_rules(spark, rules=rules)
-    if not profile.broadcastable(max_rules):
-        raise ValueError(f"{profile.expanded_rows} rule rows are too many to broadcast to a stream")
     # The static side of a stream-static join is evaluated again for every micro-batch; keep
-    # the checked, size-bounded rules in memory instead of re-reading them each time.
+    # the checked rules instead of re-reading them each time.
     usable = usable.cache()
     rows = with_access_fields(stream).where(F.col("reason").isNull()).drop("reason", "line")
-    found = range_lookup(rows, usable, "ip_num", "snum", "enum", "province", profile=profile)
+    found = range_lookup(rows, usable, "ip_num", "snum", "enum", "province", max_broadcast_rows=max_rules, profile=profile, streaming=True)
     return found.withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)))
 
 

@@ -41,12 +41,12 @@ def read_result(spark: SparkSession, path: str, keys: list[str], schema: str | N
     """
     try:
         commits = spark.read.parquet(commits_path(path))
-        data = spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as missing:
+        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    committed = data.join(F.broadcast(commits.distinct()), ["epoch", "attempt"], "left_semi")
+    data = spark.read.parquet(path)
+    committed = data.join(commits.distinct(), ["epoch", "attempt"], "left_semi")
     values = [c for c in data.columns if c not in keys and c not in ("epoch", "attempt")]
     latest = committed.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
@@ -55,8 +55,11 @@ def read_result(spark: SparkSession, path: str, keys: list[str], schema: str | N
 
 
 def compact(spark: SparkSession, path: str, keys: list[str], out: str) -> None:
-    """Write the current table (latest committed row per key) as plain Parquet to new ``out``.
+    """Write the current table (latest committed row per key) as the only batch of a new table ``out``.
 
-    The source folder is left as it is; point readers or a new stream at ``out`` afterwards.
+    The batch keeps the number of the latest one, so readers can go on with ``out``, and so can
+    the stream that fed ``path`` when it is started again with its own checkpoint. The source
+    folder is left as it is.
     """
-    read_result(spark, path, keys).write.mode("errorifexists").parquet(out)
+    latest = spark.read.parquet(commits_path(path)).agg(F.max("epoch")).first()[0]
+    batch_writer(out)(read_result(spark, path, keys), latest)

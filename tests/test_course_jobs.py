@@ -96,3 +96,21 @@ def test_replicate_multiplies_every_url(spark, tables, scratch):
         assert handle.read().endswith(b"\r\n")
     lines = spark.read.option("lineSep", "\r\n").text(out)
     assert lines.count() == 3 * spark.read.parquet(os.path.join(tables, "course_visits.parquet")).count()
+
+
+def test_stored_counts_ignore_an_interrupted_write(spark, scratch):
+    import os
+
+    from logtally.sources.tables import version_tag
+
+    log, store = os.path.join(scratch, "log"), os.path.join(scratch, "store")
+    rows = [(i, "http://math.example.org/" + "ab"[i % 3 == 0], None) for i in range(9)]
+    spark.createDataFrame(rows, "visit_id long, url string, visited_at timestamp").write.parquet(log)
+    target = f"{store}/version={version_tag(spark, log)}"
+    os.makedirs(f"{target}/_temporary")
+    half = spark.createDataFrame([("math", "a", 1)], "subject string, teacher string, cnt long")
+    half.write.parquet(f"{target}/epoch=0/attempt=a0")  # counts without a commit record
+    for _ in range(2):
+        top = courses.top_teachers_in_subject(spark, log=log, subject="math", store=store).collect()
+        assert [tuple(r) for r in top] == [("math", "a", 6), ("math", "b", 3)]
+    assert len(os.listdir(f"{target}/epoch=0")) == 2

@@ -260,3 +260,11 @@ def test_spread_only_touches_under_partitioned_input(spark):
     spread_out = spread(narrow, 4)
     assert spread_out.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in spread_out.collect()) == list(range(100))
+
+
+def test_thirteen_digit_event_times_are_kept(spark):
+    from logtally.sources.access_log import epoch_seconds_to_timestamp
+
+    texts = spark.createDataFrame([("1772323200",), ("1772323200000",), ("99999999999999",), ("12x",)], "t string")
+    found = texts.select(F.unix_seconds(epoch_seconds_to_timestamp(F.col("t")))).collect()
+    assert [r[0] for r in found] == [1772323200, 1772323200000, None, None]

@@ -149,3 +149,12 @@ def test_shuffled_lookup_keeps_every_row_of_a_hot_point(spark):
     assert shuffled.count() == 3000
     assert sorted(tuple(row) for row in shuffled.collect()) == sorted(tuple(row) for row in broadcast.collect())
     assert shuffled.where("x = 15 AND label = 'A'").count() == 1000
+
+
+def test_lookup_function_is_exact_next_to_nulls(spark):
+    big = 2**60 + 1
+    rules = spark.createDataFrame([(big, big, "one"), (1, 5, None)], "lo long, hi long, label string")
+    register_range_lookup(spark, "exact_label", rules, "lo", "hi", "label", default="none")
+    points = spark.createDataFrame([(big,), (None,), (big - 1,), (3,)], "p long").coalesce(1)
+    found = {r.p: r.l for r in points.selectExpr("p", "exact_label(p) AS l").collect()}
+    assert found == {big: "one", None: None, big - 1: "none", 3: None}

@@ -93,16 +93,24 @@ def test_closed_hours_drop_rows_that_arrive_too_late(spark, scratch):
     assert written == {(10, "North"): 2}
 
 
-def test_compacted_table_equals_the_current_result(spark, data_root, scratch):
+def test_stream_goes_on_with_a_compacted_table(spark, scratch):
     from logtally.streaming.results import compact
 
-    tables = os.path.join(data_root, "sf0.001")
-    lines = spark.read.parquet(os.path.join(tables, "text_lines.parquet"))
-    feed = os.path.join(scratch, "feed")
-    write_slices(lines, "line_id", feed, 2)
-    result = os.path.join(scratch, "result")
-    word_streams.start_word_count(spark, feed, result, os.path.join(scratch, "ck"), files_per_batch=1)[0].awaitTermination()
-    out = os.path.join(scratch, "compacted")
-    compact(spark, result, ["word"], out)
-    current = sorted(tuple(r) for r in word_streams.read_word_count(spark, result).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(out).select("word", "cnt").collect()) == current
+    def feed_line(number: int, text: str) -> None:
+        row = spark.createDataFrame([(number, "f", text)], "line_id long, file_name string, value string")
+        row.coalesce(1).write.parquet(f"{scratch}/feed/slice={number:05d}")
+
+    def totals(result: str) -> dict[str, int]:
+        return {r.word: r.cnt for r in word_streams.read_word_count(spark, f"{scratch}/{result}").collect()}
+
+    def count_into(result: str) -> None:
+        word_streams.start_word_count(spark, f"{scratch}/feed", f"{scratch}/{result}", f"{scratch}/ck")[0].awaitTermination()
+
+    assert totals("result") == {}
+    feed_line(0, "a b a")
+    count_into("result")
+    compact(spark, f"{scratch}/result", ["word"], f"{scratch}/compacted")
+    assert totals("compacted") == totals("result") == {"a": 2, "b": 1}
+    feed_line(1, "a c")
+    count_into("compacted")
+    assert totals("compacted") == {"a": 3, "b": 1, "c": 1}
