@@ -189,7 +189,7 @@ def repeated_runs(docs: DataFrame, text: str = "text", length: int = 400, block:
     repeated = runs.join(classes.where("times > 1").select("seed", "whole"), ["seed", "whole"], "left_semi")
     opened = classes.join(seeds, "seed", "left_semi").select("seed", "run.*", (F.col("times") == 1).alias("open"))
     opened = opened.groupBy("key").agg(F.collect_list(F.struct("seed", "first", "n", "place", "open")).alias("runs"))
-    snippets = texts.join(opened, "key").dropDuplicates(["key"]).mapInPandas(
+    snippets = texts.join(opened.hint("shuffle_hash"), "key").dropDuplicates(["key"]).mapInPandas(
         _cut_snippets(length), "seed long, key long, first int, n short, place short, open boolean, bytes binary"
     )
     dealt = pair_blocks(saved(snippets), "seed", F.struct("key", "first"), block)
@@ -227,4 +227,4 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     kind = docs.schema[id].dataType.simpleString()
     schema = f"`{id}` {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
     with small_batches(docs.sparkSession):
-        return saved(rows.join(runs, "key", "left").select("id", "text", "runs").mapInPandas(cut, schema))
+        return saved(rows.join(runs.hint("shuffle_hash"), "key", "left").select("id", "text", "runs").mapInPandas(cut, schema))
