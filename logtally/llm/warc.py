@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.storage import saved
+
 END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
@@ -65,7 +67,9 @@ def write_pages(
         payload_digest(payload).alias("digest"),
     )
     shared = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    rows = rows.join(shared.where("n > 1 and first is not null").select("digest", "first"), "digest", "left")
+    # Written first, so that its size is known: pages are then not shuffled for a few shared digests.
+    shared = saved(shared.where("n > 1 and first is not null").select("digest", "first"))
+    rows = rows.join(shared, "digest", "left")
     again = (F.col("bytes") >= least_bytes) & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     rows = rows.withColumn("again", again)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit(END))
