@@ -195,7 +195,8 @@ def repeated_runs(docs: DataFrame, text: str = "text", length: int = 400, block:
     dealt = pair_blocks(saved(snippets), "seed", F.struct("key", "first"), block)
     dealt = dealt.repartition("seed", "lo", "hi").sortWithinPartitions("seed", "lo", "hi")
     single = dealt.mapInPandas(_compare_windows(length), "key long, first int, n int")
-    return repeated.select("key", "first", F.col("n").cast("int").alias("n")).union(single)
+    # Copies of a text share its key, so their runs are the same rows.
+    return repeated.select("key", "first", F.col("n").cast("int").alias("n")).union(single).distinct()
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
