@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, small_batches
 
 BUCKETS = 1 << 15
 #: ASCII letters become lower case, other ASCII a space; all else stays.
@@ -25,7 +25,7 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).l
 WEIGHT = 1 / 3
 #: Documents that the level above counts for in a smoothed share.
 SMOOTHING = 5.0
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 18
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -58,7 +58,9 @@ def fit_text_model(labelled: DataFrame, text: str, lang: str, sample: int) -> tu
             at = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": name, "bucket": at, "n": counts[at]})
 
-    counts = rows.mapInPandas(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.mapInPandas(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    with small_batches(labelled.sparkSession):
+        counts = counts.toPandas()
     names = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(names)), 0.5)
     table[counts["bucket"], [names.index(x) for x in counts["lang"]]] += counts["n"]
@@ -107,7 +109,8 @@ def identify_language(
         F.coalesce(host.cast("string"), F.lit("")).alias("host"),
     )
     best = F.array_position("logs", F.array_max("logs")).cast("int") - 1
-    rows = saved(rows.withColumn("guess", best))
+    with small_batches(docs.sparkSession):
+        rows = saved(rows.withColumn("guess", best))
     own = [F.coalesce((F.col("guess") == k).cast("double"), F.lit(0.0)) for k in range(len(names))]
     level = rows.groupBy("suffix", "domain", "host").agg(F.array(*(F.sum(x) for x in own)).alias("counts"))
     level = _smoothed(saved(level), len(names))
