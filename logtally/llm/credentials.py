@@ -136,21 +136,18 @@ def mask_spans(text: str | None, starts: list[int] | None, ends: list[int] | Non
 def mask_live_credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with live-looking credentials cut out of ``text``; all rows and columns stay.
 
-    Widely copied examples stay as they are. A row without an id cannot be matched with its
-    verdict, so all its candidates are masked.
+    Widely copied examples stay as they are. Rows are matched with their verdicts by id and text,
+    so repeated ids with other texts are judged apart.
     """
-    live = find_credentials(docs.where(F.col(id).isNotNull()), id, text, owner)
-    live = live.select(F.col(id).alias("_masked_id"), F.filter("found", lambda s: s["live"]).alias("_spans"))
-    live = live.where(F.size("_spans") > 0).dropDuplicates(["_masked_id"])
-    known = docs.where(F.col(id).isNotNull()).join(live, F.col(id) == F.col("_masked_id"), "left")
-    unknown = docs.where(F.col(id).isNull()).withColumn("_spans", candidates(F.col(text)))
+    key = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
+    live = find_credentials(docs.withColumn("_key", key), "_key", text, owner)
+    live = live.select(F.xxhash64("_key").alias("_masked"), F.filter("found", lambda s: s["live"]).alias("_spans"))
+    live = live.where(F.size("_spans") > 0).dropDuplicates(["_masked"])
+    rows = docs.join(live, F.xxhash64(key) == F.col("_masked"), "left")
     names = docs.columns
 
     def cut_all(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([mask_spans(*x) for x in zip(texts, starts, ends, strict=True)])
 
-    def masked(frame: DataFrame) -> DataFrame:
-        cut = F.pandas_udf(cut_all, "string")(F.col(text), F.col("_spans.start"), F.col("_spans.end"))
-        return frame.withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text))).select(*names)
-
-    return masked(known).union(masked(unknown))
+    cut = F.pandas_udf(cut_all, "string")(F.col(text), F.col("_spans.start"), F.col("_spans.end"))
+    return rows.withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text))).select(*names)
