@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from logtally.plans import access, courses, members, persons, salary, words
+from logtally.plans import access, clients, courses, logs, members, persons, salary, words
 
-MODULES = (courses, access, persons, members, salary, words)
+MODULES = (courses, access, clients, logs, persons, members, salary, words)
 PATH_OPTIONS = ("log", "rules", "persons", "lines", "members", "countries", "salary", "out", "quarantine", "store")
 
 
@@ -68,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         table = {"table": args.table} if args.table else {}
         result = fn(spark, args.url, properties=properties, **table, **kwargs)
     else:
-        result = fn(spark, args.tables, **kwargs)
+        inputs = [args.tables] if "tables" in accepted else []
+        result = fn(spark, *inputs, **kwargs)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)
     else:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return configured or spark.sparkContext.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Name of a new folder below the checkpoint folder, which the driver and all executors reach.
+
+    A local session without a checkpoint folder gets a temporary one; on a cluster it must be set.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="logtally-"))
+    return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, directory: str | None = None) -> DataFrame:
     """Write ``df`` to reliable storage and return a frame whose lineage starts there.
 

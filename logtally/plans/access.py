@@ -11,7 +11,7 @@ Each job takes a folder of tables or explicit ``rules`` and ``log`` paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally import UNKNOWN_PROVINCE
@@ -58,6 +58,8 @@ __all__ = [
     "redelivered_records",
     "clients_per_teacher",
     "daily_distinct_clients_by_province",
+    "subject_share_by_province",
+    "merged_ip_rules",
 ]
 
 RULES = "ip_ranges"
@@ -476,3 +478,29 @@ def daily_distinct_clients_by_province(
     pairs = rows.select(utc_day(F.col("event_time")).alias("day"), "ip_num").distinct()
     found = range_lookup(pairs, usable, "ip_num", "snum", "enum", "province", profile=profile)
     return found.groupBy("day", "province").agg(F.count(F.lit(1)).alias("clients"))
+
+
+def subject_share_by_province(
+    spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Each subject's share of a province's course requests: ``province, subject, hits, share``."""
+    counts = hits_by_province_and_subject(spark, tables, rules=rules, log=log).withColumnRenamed("counts", "hits")
+    total = F.sum("hits").over(Window.partitionBy("province"))
+    return counts.withColumn("share", F.col("hits") / total)
+
+
+def merged_ip_rules(spark: SparkSession, tables: str | None = None, *, rules: str | None = None) -> DataFrame:
+    """The fewest ranges that cover what each province's rules cover: ``province, snum, enum, rules``.
+
+    Ranges of one province that overlap or are adjacent are joined; ``rules`` counts the distinct
+    ranges joined. Inverted rules are left out and an unreadable line fails the job.
+    """
+    usable = valid_rules(read_rules(spark, tables, rules))
+    ordered = Window.partitionBy("province").orderBy("snum", "enum")
+    reach = F.max("enum").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    # try_add gives null at the largest BIGINT, after which no range can start.
+    apart = reach.isNull() | F.coalesce(F.col("snum") > F.try_add(reach, F.lit(1)), F.lit(False))
+    usable = usable.withColumn("opens", F.when(apart, F.col("snum")))
+    usable = usable.withColumn("start", F.last("opens", ignorenulls=True).over(ordered))
+    merged = usable.groupBy("province", "start").agg(F.max("enum").alias("enum"), F.count("*").alias("rules"))
+    return merged.select("province", F.col("start").alias("snum"), "enum", "rules")

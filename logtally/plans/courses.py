@@ -8,12 +8,12 @@ the overall teacher ranking counts every row. Repeated deliveries count as views
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.urls import url_item
 from logtally.operators.aggregates import count_by, nest_by
-from logtally.operators.layout import materialize, replicate
+from logtally.operators.layout import materialize, new_folder, replicate
 from logtally.operators.ranking import bottom_n_per_group, top_k, top_n_per_group
 from logtally.sources.course_log import course_views, parse_course_visits
 from logtally.sources.tables import read_table, table_path, version_tag
@@ -34,6 +34,9 @@ __all__ = [
     "ingest_course_visits",
     "replicate_course_log",
     "visits_per_subject",
+    "first_and_last_visit_per_teacher",
+    "teacher_trend_by_week",
+    "subject_reports",
 ]
 
 LOG = "course_visits"
@@ -238,3 +241,60 @@ def visits_per_subject(spark: SparkSession, tables: str | None = None, *, log: s
     """
     views = course_views(_log(spark, tables, log).select("url")).select("subject")
     return count_by(views, "subject").orderBy(F.col("cnt").desc(), F.col("subject"))
+
+
+def first_and_last_visit_per_teacher(
+    spark: SparkSession, tables: str | None = None, *, log: str | None = None
+) -> DataFrame:
+    """``teacher, first_visited_at, last_visited_at`` over every row; both null if no view has a time."""
+    visits = _log(spark, tables, log).select(url_item("url").alias("teacher"), "visited_at")
+    return visits.groupBy("teacher").agg(
+        F.min("visited_at").alias("first_visited_at"), F.max("visited_at").alias("last_visited_at")
+    )
+
+
+def teacher_trend_by_week(spark: SparkSession, tables: str | None = None, *, log: str | None = None) -> DataFrame:
+    """Views per (subject, teacher) and UTC week beside the week before.
+
+    ``week`` (its Monday), ``subject, teacher, cnt, prev_cnt, change``. A week without views that
+    follows one with views has a row too, up to the last week of the log.
+    """
+    visits = _log(spark, tables, log).select("url", "visited_at").where(F.col("visited_at").isNotNull())
+    day = utc_day(F.col("visited_at"))
+    weeks = course_views(visits).select(F.date_sub(day, F.weekday(day)).alias("week"), "subject", "teacher")
+    counts = count_by(weeks, "week", "subject", "teacher")
+    latest = weeks.agg(F.max("week")).scalar()
+    pair = ["subject", "teacher"]
+    own = counts.select("week", *pair, "cnt", F.lit(0).cast("bigint").alias("prev_cnt"))
+    following = counts.select(
+        F.date_add("week", 7).alias("week"), *pair, F.lit(0).cast("bigint").alias("cnt"), F.col("cnt").alias("prev_cnt")
+    )
+    both = own.unionByName(following.where(F.col("week") <= latest)).groupBy("week", *pair)
+    both = both.agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    return both.withColumn("change", F.col("cnt") - F.col("prev_cnt"))
+
+
+def subject_reports(
+    spark: SparkSession, tables: str | None = None, *, log: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Write one report per subject below ``out`` and return them all: ``subject, rn, teacher, cnt, share``.
+
+    A report is a Parquet folder with every teacher of the subject in rank order, readable
+    without the others. Its name starts with the subject's letters and digits and ends in a
+    hash, so subjects that differ only in case or punctuation stay apart. ``out`` must not
+    exist yet; without it a new folder below the checkpoint folder is used.
+    """
+    counts = pair_counts(_log(spark, tables, log))
+    subject = Window.partitionBy("subject")
+    ranked = counts.select(
+        "subject",
+        F.row_number().over(subject.orderBy(F.col("cnt").desc(), "teacher")).alias("rn"),
+        "teacher",
+        "cnt",
+        (F.col("cnt") / F.sum("cnt").over(subject)).alias("share"),
+    )
+    readable = F.left(F.regexp_replace("subject", "[^A-Za-z0-9]", "_"), F.lit(40))
+    named = ranked.withColumn("report", F.concat_ws("-", readable, F.left(F.sha2("subject", 256), F.lit(16))))
+    out = out or new_folder(spark)
+    named.sortWithinPartitions("report", "rn").write.mode("errorifexists").partitionBy("report").parquet(out)
+    return spark.read.schema(named.schema).parquet(out).select(*ranked.columns)

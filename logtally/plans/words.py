@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.tokens import tokens
 from logtally.operators.aggregates import count_by
+from logtally.operators.layout import new_folder
 from logtally.operators.ranking import top_n_per_group
 from logtally.sources.tables import read_table
 from logtally.sources.text import write_tuples
@@ -21,6 +22,7 @@ __all__ = [
     "word_count",
     "word_count_per_file",
     "top_words_per_file",
+    "notes_search_index",
 ]
 
 LINES = "text_lines"
@@ -67,3 +69,21 @@ def top_words_per_file(
     """The ``n`` most frequent tokens of every file, ties by word: ``file_name, word, cnt, rn``."""
     counts = word_count_per_file(spark, tables, lines=lines)
     return top_n_per_group(counts, ["file_name"], "cnt", ["word"], n).select("file_name", "word", "cnt", "rn")
+
+
+def notes_search_index(
+    spark: SparkSession, tables: str | None = None, *, lines: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Files of every word, those using it most first: ``word, n_files, files`` (``file_name, cnt``).
+
+    The index is written to ``out`` (which must not exist yet; by default a new folder below the
+    checkpoint folder) in order of words, so a filter on ``word`` reads only the part that can hold it.
+    """
+    counts = word_count_per_file(spark, tables, lines=lines).where("word != ''")
+    entry = F.struct((-F.col("cnt")).alias("less"), "file_name")
+    index = counts.groupBy("word").agg(F.array_sort(F.collect_list(entry)).alias("files"))
+    files = F.transform("files", lambda f: F.struct(f["file_name"].alias("file_name"), (-f["less"]).alias("cnt")))
+    index = index.select("word", F.size("files").cast("bigint").alias("n_files"), files.alias("files"))
+    out = out or new_folder(spark)
+    index.repartitionByRange("word").sortWithinPartitions("word").write.mode("errorifexists").parquet(out)
+    return spark.read.schema(index.schema).parquet(out)
