@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder below the checkpoint folder, which the driver and all executors can reach."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
-    return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+from logtally.operators.layout import new_folder
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -26,7 +16,7 @@ def saved(frame: DataFrame) -> DataFrame:
     Lost executors then never repeat the work before this point. The files stay until the
     application's checkpoint folder is cleared.
     """
-    folder = shared_folder(frame.sparkSession)
+    folder = new_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
