@@ -56,12 +56,23 @@ def _shift(column: str, level: str) -> Column:
     return F.expr(f"shiftright(`{column}`, `{level}`)")
 
 
+def _bucket_key(bucket: Column, level: Column) -> Column:
+    """One number for a bucket and its level, which Spark joins faster than two columns.
+
+    The level takes the low six bits. Buckets that are 2**58 apart share a number, so joins
+    test the range as well.
+    """
+    return F.shiftleft(bucket, 6).bitwiseOR(level.cast("bigint"))
+
+
 def expand_ranges(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
-    """One row per (range, bucket) with columns ``_level`` and ``_bucket`` added."""
+    """One row per (range, bucket) with the column ``_bucket_key`` added."""
     lo_c, hi_c = F.col(lo), F.col(hi)
     usable = ranges.where(lo_c.isNotNull() & hi_c.isNotNull() & (lo_c <= hi_c))
     with_level = usable.withColumn("_level", range_level(lo_c, hi_c))
-    return with_level.withColumn("_bucket", F.explode(F.sequence(_shift(lo, "_level"), _shift(hi, "_level"))))
+    buckets = with_level.withColumn("_bucket", F.explode(F.sequence(_shift(lo, "_level"), _shift(hi, "_level"))))
+    key = _bucket_key(F.col("_bucket").cast("bigint"), F.col("_level"))
+    return buckets.withColumn("_bucket_key", key).drop("_level", "_bucket")
 
 
 @dataclass(frozen=True)
@@ -89,14 +100,9 @@ def profile_ranges(ranges: DataFrame, lo: str, hi: str) -> RangeProfile:
     return RangeProfile(levels=levels, expanded_rows=int(row["rows"] or 0))
 
 
-def _probe_keys(point: Column, levels: tuple[int, ...]) -> Column:
-    """Array of (level, bucket) structs a point probes, one per level."""
-    return F.array(
-        *[
-            F.struct(F.lit(level).alias("_level"), F.shiftright(point, level).alias("_bucket"))
-            for level in levels
-        ]
-    )
+def _probe_key(point: Column, level: int) -> Column:
+    """Key of the bucket that holds a point at one level."""
+    return _bucket_key(F.shiftright(point.cast("bigint"), level), F.lit(level))
 
 
 def range_join(
@@ -126,13 +132,10 @@ def range_join(
 
 
 def _bucket_join(points: DataFrame, expanded: DataFrame, point: str, lo: str, hi: str, profile: RangeProfile) -> DataFrame:
-    probes = points.withColumn("_probe", F.explode(_probe_keys(F.col(point), profile.levels)))
-    cond = (
-        (F.col("_probe._level") == F.col("_level"))
-        & (F.col("_probe._bucket") == F.col("_bucket"))
-        & F.col(point).between(F.col(lo), F.col(hi))
-    )
-    return probes.join(expanded, cond, "inner").drop("_probe", "_level", "_bucket")
+    keys = F.array(*[_probe_key(F.col(point), level) for level in profile.levels])
+    probes = points.withColumn("_probe", F.explode(keys))
+    cond = (F.col("_probe") == F.col("_bucket_key")) & F.col(point).between(F.col(lo), F.col(hi))
+    return probes.join(expanded, cond, "inner").drop("_probe", "_bucket_key")
 
 
 def range_lookup(
@@ -170,12 +173,12 @@ def range_lookup(
 
 
 def _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile, small) -> DataFrame:
-    # Every level probes an identical broadcast table keyed by struct(level, bucket). Spark
+    # Every level probes an identical broadcast table keyed by bucket and level. Spark
     # sees that the plans are equal, ships the rules once and reuses that exchange for all the
     # per-level left joins; building a fresh frame per level keeps each join a plain one.
     def shared() -> DataFrame:
         expanded = expand_ranges(ranges.select(lo, hi, label), lo, hi).select(
-            F.struct("_level", "_bucket").alias("_key"),
+            "_bucket_key",
             F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), F.col(label).alias("label")).alias("_rule"),
         )
         return F.broadcast(expanded) if small else expanded
@@ -184,8 +187,7 @@ def _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile
     found = []
     for level in profile.levels:
         side = shared()
-        probe = F.struct(F.lit(level).alias("_level"), F.shiftright(F.col(point), level).alias("_bucket"))
-        cond = (probe == side["_key"]) & F.col(point).between(side["_rule.lo"], side["_rule.hi"])
+        cond = (_probe_key(F.col(point), level) == side["_bucket_key"]) & F.col(point).between(side["_rule.lo"], side["_rule.hi"])
         name = f"_label_l{level}"
         kept = [result[c] for c in result.columns]
         result = result.join(side, cond, "left").select(*kept, side["_rule.label"].alias(name))

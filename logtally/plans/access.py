@@ -68,8 +68,8 @@ LOG = "access_records"
 # Largest number of expanded rule rows broadcast to every executor by the counting jobs.
 MAX_BROADCAST_RULE_ROWS = DEFAULT_MAX_BROADCAST_ROWS
 
-# log2 of the bucket count of each distinct-count sketch: 14 gives about 0.8% standard
-# error, so a 5% bound holds with a wide margin, for 16 KB per province.
+# log2 of the number of hashes that each distinct-count sketch keeps: 14 gives about 0.8%
+# standard error, so a 5% bound holds with a wide margin, for 128 KB per province.
 DISTINCT_ESTIMATE_LG_K = 14
 
 
@@ -342,13 +342,13 @@ def approx_distinct_clients_by_province(
 ) -> DataFrame:
     """Estimated distinct address numbers per province: ``province, clients_est``.
 
-    Each province keeps a mergeable HyperLogLog sketch of ``2**lg_k`` buckets (about 0.8%
-    standard error at the default 14), built map-side so no address list is ever shuffled.
-    Small provinces stay in the sketch's exact list mode and count exactly.
+    Each province keeps a mergeable theta sketch of ``2**lg_k`` hashes (about 0.8% standard
+    error at the default 14), built map-side so no address list is ever shuffled. Provinces
+    with fewer addresses than that count exactly.
     """
     rows = labelled_access(spark, tables, rules=rules, log=log)
-    sketches = rows.groupBy("province").agg(F.hll_sketch_agg("ip_num", lg_k).alias("sketch"))
-    return sketches.select("province", F.hll_sketch_estimate("sketch").cast("bigint").alias("clients_est"))
+    sketches = rows.groupBy("province").agg(F.theta_sketch_agg("ip_num", lg_k).alias("sketch"))
+    return sketches.select("province", F.theta_sketch_estimate("sketch").cast("bigint").alias("clients_est"))
 
 
 def hits_by_province_and_subject(

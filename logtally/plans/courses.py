@@ -7,8 +7,7 @@ the overall teacher ranking counts every row. Repeated deliveries count as views
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.urls import url_item
@@ -18,7 +17,7 @@ from logtally.operators.ranking import bottom_n_per_group, top_k, top_n_per_grou
 from logtally.sources.course_log import course_views, parse_course_visits
 from logtally.sources.tables import read_table, table_path, version_tag
 from logtally.sources.text import write_lines
-from logtally.streaming.results import batch_writer, commits_path
+from logtally.streaming.results import attempt_folder, latest_full, write_full
 
 __all__ = [
     "subject_teacher_counts",
@@ -147,21 +146,9 @@ def stored_pair_counts(spark: SparkSession, log: str, store: str | None = None)
     if store is None:
         return materialize(pair_counts(read_table(spark, LOG, path=log)))
     target = f"{store.rstrip('/')}/version={version_tag(spark, log)}"
-    if not _finished(spark, target):
-        batch_writer(target)(pair_counts(read_table(spark, LOG, path=log)), 0)
-    done = _finished(spark, target)
-    return spark.read.parquet(f"{target}/epoch={done['epoch']}/attempt={done['attempt']}")
-
-
-def _finished(spark: SparkSession, target: str) -> Row | None:
-    """The first completed write below ``target``; interrupted ones have no commit record."""
-    try:
-        commits = spark.read.schema("epoch BIGINT, attempt STRING").parquet(commits_path(target))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return commits.orderBy("epoch", "attempt").first()
+    if not latest_full(spark, target):  # an interrupted write has no commit record
+        write_full(pair_counts(read_table(spark, LOG, path=log)), target)
+    return spark.read.parquet(attempt_folder(target, latest_full(spark, target)))
 
 
 def top_teachers_in_subject(

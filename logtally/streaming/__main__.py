@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--result", help="keyed result table folder")
     parser.add_argument("--out", help="append-only output folder")
     parser.add_argument("--quarantine", help="folder for malformed rows")
-    parser.add_argument("--lateness", help="how far behind the latest event time rows still count")
+    parser.add_argument("--lateness", help="closed_hourly_hits: how far behind the latest event time rows still count")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "hits_by_province":
         queries = access.start_hits_by_province(spark, src, args.rules, args.result, ck, args.quarantine, **common)
     elif args.job == "hourly_hits":
-        queries = access.start_hourly_hits(spark, src, args.rules, args.result, ck, **late, **common)
+        queries = access.start_hourly_hits(spark, src, args.rules, args.result, ck, **common)
     elif args.job == "closed_hourly_hits":
         queries = access.start_closed_hourly_hits(spark, src, args.rules, args.out, ck, **late, **common)
     elif args.job == "access_ingest":

@@ -66,7 +66,7 @@ def start_hits_by_province(
     counts = labelled_stream(spark, stream, rules).groupBy("province").agg(F.count(F.lit(1)).alias("counts"))
     queries = [
         start(
-            counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)),
+            counts.writeStream.outputMode("update").foreachBatch(batch_writer(result, ["province"])),
             f"{checkpoint}/counts",
             once,
         )
@@ -87,25 +87,23 @@ def start_hourly_hits(
     rules: str,
     result: str,
     checkpoint: str,
-    lateness: str = "4 days",
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> list[StreamingQuery]:
     """Hits per province in hourly event-time windows, updated as rows arrive.
 
-    Rows up to ``lateness`` behind the latest event time seen still count in their own hour;
-    state for older hours is dropped, so the state stays bounded on an endless stream.
+    Rows count in their own hour however late they arrive, and a client with a wrong clock
+    changes no hour but the one it names. The state holds one count for each hour and province.
     Rows without a readable event time are left out.
     """
     rows = labelled_stream(spark, access_stream(spark, source, files_per_batch), rules)
     hourly = (
         rows.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "province")
         .agg(F.count(F.lit(1)).alias("counts"))
         .select(F.col("window.start").alias("window_start"), "province", "counts")
     )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(batch_writer(result))
+    writer = hourly.writeStream.outputMode("update").foreachBatch(batch_writer(result, ["window_start", "province"]))
     return [start(writer, checkpoint, once)]
 
 
@@ -121,6 +119,7 @@ def start_closed_hourly_hits(
     out: str,
     checkpoint: str,
     lateness: str = "1 hour",
+    clock_error: str = "1 hour",
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> list[StreamingQuery]:
@@ -129,10 +128,12 @@ def start_closed_hourly_hits(
     An hour closes when the latest event time seen passes its end by ``lateness``. Its final
     count is appended exactly once to the Parquet folder ``out``; rows arriving for a closed
     hour no longer count. Hours still open when the stream stops are not written yet.
+    Rows dated more than ``clock_error`` after their arrival are left out, since they would
+    close hours that are still filling.
     """
     rows = labelled_stream(spark, access_stream(spark, source, files_per_batch), rules)
     hourly = (
-        rows.where(F.col("event_time").isNotNull())
+        rows.where(F.col("event_time") <= F.col("received_at") + F.expr(f"INTERVAL {clock_error}"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "province")
         .agg(F.count(F.lit(1)).alias("counts"))

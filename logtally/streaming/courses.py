@@ -28,7 +28,7 @@ def start_teacher_popularity(
     """Running views per teacher over every row, kept in the keyed result table ``result``."""
     teachers = course_stream(spark, source, files_per_batch).select(url_item("url").alias("teacher"))
     counts = teachers.groupBy("teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result, ["teacher"])), checkpoint, once)]
 
 
 def read_teacher_popularity(spark: SparkSession, result: str) -> DataFrame:
@@ -42,7 +42,7 @@ def start_pair_counts(
     """Running views per well-formed (subject, teacher), kept in the keyed result table ``result``."""
     views = course_views(course_stream(spark, source, files_per_batch))
     counts = views.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
-    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result, ["subject", "teacher"])), checkpoint, once)]
 
 
 def read_top_teachers_per_subject(spark: SparkSession, result: str, n: int = 3) -> DataFrame:

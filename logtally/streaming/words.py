@@ -21,7 +21,7 @@ def start_word_count(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source)
     counts = lines.select(F.explode(tokens("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result)), checkpoint, once)]
+    return [start(counts.writeStream.outputMode("update").foreachBatch(batch_writer(result, ["word"])), checkpoint, once)]
 
 
 def read_word_count(spark: SparkSession, result: str) -> DataFrame:

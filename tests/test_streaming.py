@@ -1,13 +1,17 @@
 """Streaming jobs: restarts resume without loss or double counting, and batching does not matter."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtally.plans import courses, words
+from logtally.streaming import access as access_streams
 from logtally.streaming import courses as course_streams
 from logtally.streaming import words as word_streams
+from logtally.streaming.results import batch_writer, compact, read_result
 from logtally.streaming.runner import await_all
 
 
@@ -64,38 +68,65 @@ def test_course_ingest_is_exactly_once(spark, data_root, scratch):
     assert typed.count() == courses.ingest_course_visits(spark, tables).count()
 
 
-def test_closed_hours_drop_rows_that_arrive_too_late(spark, scratch):
-    import datetime as dt
+TEN = 1_772_359_200  # 10:00 UTC
 
-    from logtally.streaming import access as access_streams
 
-    # made-up rules and request lines for this test
-    rules = os.path.join(scratch, "rules.parquet")
+@pytest.fixture
+def requests(spark, scratch):
+    """Adds made-up requests, received at 13:00 UTC, to a feed of one file a call; and a rule for all of them."""
     spark.createDataFrame(
         [(1, "0.0.0.0|0.255.255.255|0|16777215|c|x|North|n|isp|a|p|0|0")], "rule_id BIGINT, line STRING"
-    ).write.parquet(rules)
-    ten, half_past_twelve = 1_772_359_200, 1_772_359_200 + 9_000  # 10:00 and 12:30 UTC on one day
+    ).write.parquet(f"{scratch}/rules")
 
-    def lines(epochs):
-        return spark.createDataFrame(
-            [(i, f"{e}|0.0.0.{i % 200}|h|http://a.example.org/t|200|1|agent", dt.datetime(2026, 3, 1, 13)) for i, e in epochs],
-            "record_id BIGINT, line STRING, received_at TIMESTAMP",
-        )
+    def feed(number, *epochs):
+        lines = [(i, f"{e}|0.0.0.{i}|h|http://a.example.org/t|200|1|agent", dt.datetime(2026, 3, 1, 13)) for i, e in enumerate(epochs)]
+        arrived = spark.createDataFrame(lines, "record_id BIGINT, line STRING, received_at TIMESTAMP")
+        arrived.coalesce(1).write.parquet(f"{scratch}/feed/slice={number:05d}")
 
-    feed = os.path.join(scratch, "feed")
-    lines([(1, ten + 60), (2, ten + 120), (3, half_past_twelve)]).coalesce(1).write.parquet(f"{feed}/slice=00001")
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
-    # a row for 10:15 arrives after the watermark (12:30 minus one hour) has closed 10:00-11:00
-    lines([(4, ten + 900)]).coalesce(1).write.parquet(f"{feed}/slice=00002")
-    await_all(access_streams.start_closed_hourly_hits(spark, feed, rules, out, ck, files_per_batch=1))
-    written = {(r.window_start.hour, r.province): r.counts for r in spark.read.parquet(out).collect()}
-    assert written == {(10, "North"): 2}
+    return feed
 
 
-def test_stream_goes_on_with_a_compacted_table(spark, scratch):
-    from logtally.streaming.results import compact
+def hours(df):
+    return {r.window_start.hour: r.counts for r in df.collect()}
+
+
+def test_closed_hours_drop_rows_that_arrive_too_late(spark, scratch, requests):
+    def run():
+        args = (f"{scratch}/{name}" for name in ("feed", "rules", "out", "ck"))
+        await_all(access_streams.start_closed_hourly_hits(spark, *args, files_per_batch=1))
+        return hours(spark.read.parquet(f"{scratch}/out"))
+
+    ten_years_ahead = TEN + 10 * 365 * 86400
+    requests(1, TEN + 60, TEN + 120, ten_years_ahead)
+    assert run() == {}
+    requests(2, TEN + 180, TEN + 9000)  # 12:30 closes 10:00 to 11:00
+    assert run() == {10: 3}
+    requests(3, TEN + 900)
+    assert run() == {10: 3}
+
 
+def test_hourly_hits_count_late_rows_after_a_wrong_clock(spark, scratch, requests):
+    args = [f"{scratch}/{name}" for name in ("feed", "rules", "result", "ck")]
+    requests(1, TEN + 60, TEN + 10 * 365 * 86400 + 3600)
+    await_all(access_streams.start_hourly_hits(spark, *args))
+    requests(2, TEN + 120, TEN - 5 * 86400 - 3600)
+    await_all(access_streams.start_hourly_hits(spark, *args))
+    assert hours(access_streams.read_hourly_hits(spark, args[2])) == {10: 2, 11: 1, 9: 1}
+
+
+def test_readers_open_the_latest_full_copy_and_later_batches(spark, scratch):
+    table = f"{scratch}/table"
+    store = batch_writer(table, ["word"], full_every=3)
+    for batch in range(8):
+        store(spark.createDataFrame([("every", batch), (f"only {batch}", batch)], "word string, cnt long"), batch)
+    store(spark.createDataFrame([("every", 7), ("only 7", 7)], "word string, cnt long"), 7)  # replayed
+    found = read_result(spark, table, ["word"])
+    assert {r.word: r.cnt for r in found.collect()} == {"every": 7} | {f"only {n}": n for n in range(8)}
+    opened = {file.split("epoch=")[1].split("/")[0] for file in found.inputFiles()}
+    assert opened == {"5", "6", "7"}
+
+
+def test_stream_goes_on_with_a_compacted_table(spark, scratch):
     def feed_line(number: int, text: str) -> None:
         row = spark.createDataFrame([(number, "f", text)], "line_id long, file_name string, value string")
         row.coalesce(1).write.parquet(f"{scratch}/feed/slice={number:05d}")
