@@ -1,10 +1,11 @@
 """Log-probability of documents under a byte-level model of prediction by partial matching.
 
-The model is a trie of byte contexts, up to ``ORDER`` bytes back but not beyond the start of a
-word. A byte is predicted from its longest known context; if it was never seen there, the
-model pays for an escape and goes on with the next shorter context, where the symbols already
-ruled out are excluded from the counts. Because a word's code length does not depend on the
-words around it, each task works it out once per distinct word.
+A byte is predicted from the ``ORDER`` bytes before it, across word boundaries. If it was never
+seen after them, the model pays for an escape and goes on with the next shorter context, where
+the symbols already ruled out are excluded from the counts. What a byte costs so depends only on
+the run of bytes that it ends. Every distinct run is counted and its cost worked out once, in a
+table that is dealt by context. A text's score adds up the costs of its runs: those of common runs
+travel with the tasks, all others are joined.
 
 Next to it stands a baseline that knows only how often whole words occur. The counts of common
 words travel with the tasks; those of rare words are too many for that and are joined.
@@ -13,7 +14,7 @@ words travel with the tasks; those of rare words are too many for that and are j
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -28,9 +29,12 @@ from logtally.llm.storage import saved
 ORDER = 6
 #: The token that ends every text. No word holds a line feed.
 END = b"\n"
-#: A context is kept if it leads to a byte in at least this share of all positions, which
-#: bounds the trie to a million entries for each order, whatever the corpus.
-CONTEXT_SHARE = 2e-7
+#: Runs whose costs travel with the tasks, at most.
+COMMON_RUNS = 2_000_000
+#: Bytes of text cut into runs at a time, and runs costed by one task on average, at most.
+BYTES_AT_ONCE, RUNS_AT_ONCE = 2_000_000, 500_000
+#: Runs are dealt by this many of the bytes before their last; shorter contexts are known to all tasks.
+_DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
 _WORDS_HELD = 500_000
@@ -71,48 +75,74 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words and the space after each: its word, how many bytes the word
-    has before it (the space in front included), and the byte with the ``ORDER`` bytes before it."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    lengths = np.array([len(w) + 1 for w in words])
-    word = np.repeat(np.arange(len(words)), lengths)
-    age = np.arange(1, len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    packed = data[1:].copy()
-    for back in range(1, min(ORDER + 1, len(data))):
-        packed[back - 1 :] |= data[: len(data) - back] << np.uint64(8 * back)
-    return word, age, packed
+def runs_of(texts: Iterable[tuple[int, str | None]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the numbered texts, packed with the ``ORDER`` bytes before it, and its text's number.
 
+    Words are joined by single spaces. What comes before a text counts as end tokens.
+    """
 
-def _key(packed: np.ndarray, order: int) -> np.ndarray:
-    """The byte and ``order`` bytes before it, marked with the order."""
-    return (packed & np.uint64((1 << 8 * (order + 1)) - 1)) | np.uint64(order << 56)
-
-
-def count_contexts(words: DataFrame) -> DataFrame:
-    """``key, n`` for every context of up to ``ORDER`` bytes and the byte that follows, from ``word, n``."""
-
-    def tally(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        frame = pd.concat(frames)
-        word, age, packed = _positions([bytes(w) for w in frame["word"]])
-        n, parts = frame["n"].to_numpy()[word], []
-        for order in range(ORDER + 1):
-            keys, at = np.unique(_key(packed[age >= order], order), return_inverse=True)
-            sums = np.bincount(at, n[age >= order]).astype(np.int64)
-            parts.append(pd.DataFrame({"key": keys.view(np.int64), "n": sums}))
-        return pd.concat(parts)
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for frame in frames:
-            held.append(frame)
-            if sum(map(len, held)) >= 200_000:
-                yield tally(held)
-                held = []
-        if held and sum(map(len, held)):
-            yield tally(held)
-
-    return words.mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def pack() -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join(held), np.uint8).astype(np.uint64)
+        packed = data.copy()
+        for back in range(1, ORDER + 1):
+            packed[back:] |= data[:-back] << np.uint64(8 * back)
+        lengths = np.array([len(x) for x in held])
+        own = np.ones(len(data), bool)
+        own[((np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)).ravel()] = False
+        return packed[own], np.repeat(np.array(numbers), lengths - ORDER)
+
+    held, numbers, size = [], [], 0
+    for number, text in texts:
+        data = END * ORDER + b" ".join(words_of(text))
+        for at in range(0, len(data) - ORDER, BYTES_AT_ONCE):
+            held.append(data[at : at + BYTES_AT_ONCE + ORDER])
+            numbers.append(number)
+            size += len(held[-1])
+            if size >= BYTES_AT_ONCE:
+                yield pack()
+                held, numbers, size = [], [], 0
+    if held:
+        yield pack()
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """``run, n, times`` from ``text, learn``: how often each run occurs where ``learn`` is true, and anywhere."""
+
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def flush() -> Iterator[pd.DataFrame]:
+            keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+            held.clear()
+            for start in range(0, len(keys), 100_000):
+                part, some = keys[start : start + 100_000], times[start : start + 100_000]
+                run = (part & np.uint64((1 << 56) - 1)).view(np.int64)
+                yield pd.DataFrame({"run": run, "n": np.where(part >> np.uint64(56), some, 0), "times": some})
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for runs, learn in runs_of((int(x), t) for frame in frames for x, t in zip(frame["learn"], frame["text"], strict=True)):
+            held.append(np.unique(runs | (learn.astype(np.uint64) << np.uint64(56)), return_counts=True))
+            if sum(len(k) for k, _ in held) >= 3_000_000:
+                yield from flush()
+        if held:
+            yield from flush()
+
+    counts = texts.mapInPandas(tally, "run long, n long, times long")
+    return counts.groupBy("run").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
+
+
+def _key(runs: np.ndarray, order: int) -> np.ndarray:
+    """The last byte and ``order`` bytes before it, marked with the order."""
+    return (runs & np.uint64((1 << 8 * (order + 1)) - 1)) | np.uint64(order << 56)
+
+
+def contexts_of(runs: np.ndarray, n: np.ndarray, orders: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the runs' contexts of the given orders, each with the byte that follows."""
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for order in orders:
+        found, at = np.unique(_key(runs[n > 0], order), return_inverse=True)
+        keys.append(found)
+        counts.append(np.bincount(at, n[n > 0], minlength=len(found)))
+    return np.concatenate(keys), np.concatenate(counts)
 
 
 @dataclass
@@ -140,15 +170,13 @@ class Trie:
         sums = [np.bincount(node, w, minlength=len(nodes)) for w in (counts, np.ones(len(keys)), below)]
         return cls(keys, counts, nodes, *sums)
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with the space after it."""
-        word, age, packed = _positions(words)
-        result, open_, last = np.zeros(len(packed)), np.arange(len(packed)), np.full(len(packed), -1)
+    def score(self, runs: np.ndarray) -> np.ndarray:
+        """log10 probability of each run's last byte after the others."""
+        result, open_, last = np.zeros(len(runs)), np.arange(len(runs)), np.full(len(runs), -1)
         for order in reversed(range(ORDER + 1)):
-            at = open_[age[open_] >= order]
-            key = _key(packed[at], order)
+            key = _key(runs[open_], order)
             node, known = _find(self.nodes, key >> np.uint64(8))
-            at, key, node = at[known], key[known], node[known]
+            at, key, node = open_[known], key[known], node[known]
             from_longer = last[at] >= 0
             total = self.totals[node] - np.where(from_longer, self.excluded[last[at]], 0)
             escapes = self.symbols[node] - np.where(from_longer, self.symbols[last[at]], 0)
@@ -156,12 +184,40 @@ class Trie:
             share = np.where(seen, self.counts[entry] - 0.5, escapes / 2) / np.maximum(total, 1)
             result[at] += np.log10(np.where(share > 0, share, 1))
             last[at] = node
-            done = np.zeros(len(packed), bool)
+            done = np.zeros(len(runs), bool)
             done[at[seen]] = True
             open_ = open_[~done[open_]]
         known = self.symbols[0] if len(self.nodes) else 0  # the empty context comes first
         result[open_] -= np.log10(257 - known)
-        return np.bincount(word, result, minlength=len(words))
+        return result
+
+
+def cost_runs(counts: DataFrame) -> DataFrame:
+    """``run, times, log`` from ``run, n, times``: the log10 probability of each run's last byte, learned from ``n``.
+
+    All runs that share their last context bytes come to one task, which so has the full counts
+    of every longer context; there are few enough shorter ones to send them along.
+    """
+    spark = counts.sparkSession
+    short = counts.where("n > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * _DEALT_BY) - 1)).alias("run")).agg(F.sum("n").alias("n"))
+    short = short.toPandas()
+    shared = spark.sparkContext.broadcast(
+        contexts_of(short["run"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(float), range(_DEALT_BY))
+    )
+
+    def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [frame for frame in frames if len(frame)]
+        if not held:
+            return
+        rows = pd.concat(held)
+        runs = rows["run"].to_numpy(np.int64).view(np.uint64)
+        keys, n = contexts_of(runs, rows["n"].to_numpy(float), range(_DEALT_BY, ORDER + 1))
+        trie = Trie.build(np.concatenate([shared.value[0], keys]), np.concatenate([shared.value[1], n]))
+        yield pd.DataFrame({"run": rows["run"], "times": rows["times"], "log": trie.score(runs)})
+
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-counts.count() // RUNS_AT_ONCE))
+    context = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * _DEALT_BY) - 1))
+    return counts.repartition(tasks, context).mapInPandas(cost, "run long, times long, log double")
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,30 +235,56 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
     ``log10((c + 0.5) / (N + 0.5 (V + 1)))`` over the tokens (c: the token's count, N: all
     tokens, V: distinct ones); ``score`` is the log10 probability of the text under the byte
     model, white space between words counting as one space. Null and empty texts consist of
-    the end token. Without training rows all tokens are unknown and all bytes equally likely.
+    the end token. Every context of the training rows counts, however rare. Without training rows all tokens are unknown and all bytes equally likely.
     """
     vocabulary = saved(count_words(docs.where(learn).select(F.col(text).alias("text"))))
-    size = vocabulary.agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.sum(F.col("n") * F.octet_length("word") + F.col("n"))).first()
-    total, distinct, positions = (x or 0 for x in size)
-    contexts = count_contexts(vocabulary).where(F.col("n") >= CONTEXT_SHARE * positions).toPandas()
-    trie = Trie.build(contexts["key"].to_numpy(np.int64).view(np.uint64), contexts["n"].to_numpy())
+    total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
+    learned = F.coalesce(learn, F.lit(False)).alias("learn")
+    costs = saved(cost_runs(saved(count_runs(docs.select(F.col(text).alias("text"), learned)))))
+    sizes = costs.groupBy("times").count().toPandas().sort_values("times", ascending=False)
+    often = sizes["times"][sizes["count"].cumsum() <= COMMON_RUNS].min()
+    often = int(often) if often == often else 1 << 62
+    known_runs = costs.where(F.col("times") >= often).select("run", "log").toArrow()
+    order = np.argsort(known_runs["run"].to_numpy())
     bar = COMMON_SHARE * total
     hashed = F.pandas_udf(_hash_all, "long")
     numbered = vocabulary.select(hashed("word").alias("word"), "n")
     common = numbered.where(F.col("n") >= bar).toPandas().sort_values("word")
     norm = np.log10(total + 0.5 * (distinct + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((trie, common["word"].to_numpy(np.int64), np.log10(common["n"].to_numpy(float) + 0.5) - norm))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            known_runs["run"].to_numpy()[order].view(np.uint64),
+            known_runs["log"].to_numpy()[order],
+            common["word"].to_numpy(np.int64),
+            np.log10(common["n"].to_numpy(float) + 0.5) - norm,
+        )
+    )
+
+    def score_runs(texts: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Sum of the common runs' costs for each text, and its other runs."""
+        runs, costs, *_ = shared.value
+        score, rare = np.zeros(len(texts)), [[np.zeros(0, np.int64)] for _ in range(len(texts))]
+        for found, number in runs_of(enumerate(texts)):
+            distinct, at = np.unique(found, return_inverse=True)
+            place, known = _find(runs, distinct)
+            if len(runs):
+                score += np.bincount(number, np.where(known, costs[place], 0)[at], len(texts))
+            others = np.flatnonzero(~known[at])
+            cuts = np.flatnonzero(np.diff(number[others])) + 1
+            for part in np.split(others, cuts) if len(others) else []:
+                rare[number[part[0]]].append(found[part].view(np.int64))
+        return score, [np.concatenate(x) for x in rare]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, keys, logs = shared.value
+        *_, keys, logs = shared.value
         index: defaultdict = defaultdict(count().__next__)
-        hashes, base, code = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+        hashes, base = np.zeros(0, np.int64), np.zeros(0)
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
                 if len(index) > _WORDS_HELD:
                     index = defaultdict(count().__next__)
-                    hashes, base, code = hashes[:0], base[:0], code[:0]
+                    hashes, base = hashes[:0], base[:0]
                 numbers = []
                 for content in part["text"]:
                     words = words_of(content)
@@ -213,17 +295,16 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
                     place, known = _find(keys, fresh)
                     hashes = np.append(hashes, fresh)
                     base = np.append(base, np.where(known, logs[place], np.nan) if len(keys) else np.full(len(new), np.nan))
-                    code = np.append(code, model.score(new))
                 rows = []
-                for words in numbers:
+                for words, score, runs in zip(numbers, *score_runs(part["text"]), strict=True):
                     found = base[words]
                     rare, times = np.unique(words[np.isnan(found)], return_counts=True)
-                    rows.append((len(words), len(words) - times.sum(), np.nansum(found), code[words].sum(), hashes[rare], times))
-                names = ["n_tokens", "n_common", "common_score", "score", "rare", "times"]
+                    rows.append((len(words), len(words) - times.sum(), np.nansum(found), score, hashes[rare], times, runs))
+                names = ["n_tokens", "n_common", "common_score", "run_score", "rare", "times", "runs"]
                 yield pd.concat([part[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
 
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"id {kind}, n_tokens long, n_common long, common_score double, score double, rare array<long>, times array<long>"
+    schema = f"id {kind}, n_tokens long, n_common long, common_score double, run_score double, rare array<long>, times array<long>, runs array<long>"
     scored = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(run, schema)
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
@@ -232,11 +313,13 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
     rare = rare.groupBy("row").agg(
         F.sum(F.col("times") * logs).alias("rare_score"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare")
     )
-    return scored.drop("rare", "times").join(rare, "row", "left").select(
+    runs = scored.select("row", F.explode("runs").alias("run")).join(costs.where(F.col("times") < often).select("run", "log"), "run")
+    runs = runs.groupBy("row").agg(F.sum("log").alias("rare_runs"))
+    return scored.drop("rare", "times", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
         F.col("id").alias(id),
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("run_score") + F.coalesce("rare_runs", F.lit(0.0))).alias("score"),
     )
