@@ -4,7 +4,8 @@ The text gives a likelihood for each language, from byte trigrams of labelled te
 the language that their markup declares, the last part of their address, and their host: how
 languages are spread over an address suffix, its domains and their hosts is counted over all
 documents, and each level's shares are smoothed towards the level above. Likelihoods and priors
-are multiplied into one posterior.
+are multiplied into one posterior. It also holds the chance that the text is in none of the
+languages: then every trigram is equally likely.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ WEIGHT = 1 / 3
 #: Documents that the level above counts for in a smoothed share.
 SMOOTHING = 5.0
 BYTES_AT_ONCE = 1 << 18
+#: Share of texts in no known language that is expected beforehand.
+UNKNOWN = 1e-3
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -85,14 +88,15 @@ def identify_language(
 
     ``text``, ``host``, ``domain``, ``suffix`` and ``declared`` are columns of ``docs``; what is
     null gives no evidence. ``identified`` is false when the text has no letters or no language
-    reaches ``least``; ``language`` then is the best guess from the rest. With no labelled rows
+    reaches ``least``, as for random letters and unknown languages; ``language`` then is the best guess. With no labelled rows
     every language is null. Every row comes back, repeated rows too.
     """
     names, table = fit_text_model(labelled, label_text, label, sample)
     none = F.lit(None).cast("string")
     if not names:
         return docs.select(keep or docs.columns).withColumns({"language": none, "probability": F.lit(0.0), "identified": F.lit(False)})
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    # Relative to equally likely trigrams, so that the likelihood of an unknown language is 1.
+    shared = docs.sparkSession.sparkContext.broadcast(table + np.float32(np.log(BUCKETS)))
 
     def weigh(texts: pd.Series) -> pd.Series:
         logs = shared.value
@@ -132,7 +136,8 @@ def identify_language(
     logs = F.array(*(F.coalesce(F.col("logs")[k], F.lit(0.0)) + said[k] + F.log(prior[k]) for k in range(len(names))))
     rows = rows.withColumn("posterior", logs).withColumn("top", F.array_max("posterior"))
     language = F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", F.col("top")).cast("int"))
-    chance = 1 / F.aggregate("posterior", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
+    unknown = F.exp(float(np.log(UNKNOWN)) - F.col("top"))
+    chance = 1 / F.aggregate("posterior", unknown, lambda a, x: a + F.exp(x - F.col("top")))
     return rows.select(
         *(F.col("row")[c].alias(c) for c in kept),
         language.alias("language"),
