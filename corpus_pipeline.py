@@ -1,8 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes ``(spark, docs, tables_folder)`` and returns the documents it keeps, with their
-columns; the last one adds how many copies the mix takes. Rows without an id cannot be named in
-a verdict and stay.
+columns; the last one adds how many copies the mix takes. Rows are judged one by one, also those
+that repeat an id or have none.
 """
 
 from __future__ import annotations
@@ -15,19 +15,25 @@ from logtally.llm.storage import saved
 from logtally.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs`` in which every row has its own ``row_number``."""
+    return saved(docs.withColumn("row_number", F.monotonically_increasing_id()))
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters and those of no recognisable language."""
-    found = language.identify_language(docs, docs, F.col("text"), F.col("source"), keep=["doc_id"])
-    return _without(docs, found.where("not identified"))
+    rows = _numbered(docs)
+    found = language.identify_language(rows, rows, F.col("text"), F.col("source"), keep=["row_number"])
+    return rows.join(found.where("identified").select("row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of every group of near-duplicates: one with the smallest id, or without any if none has one."""
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    found = simhash.near_duplicates(rows.select(key.alias("key"), "text"), id="key")
+    first = found.where("key.row_number = component_id.row_number").select("key.row_number")
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
