@@ -23,6 +23,8 @@ from logtally.llm.storage import saved
 END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
+_BYTES_AT_ONCE = 1 << 20
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS = (
     "archive string, offset long, length long, gap string, record_type string, record_id string, target_uri string, "
@@ -107,60 +109,52 @@ def read_archive(data: bytes) -> Iterator[dict]:
     Offsets and lengths count bytes of the stored file; records inside one compressed member
     share the member's. Of bytes that belong to no record, nothing is lost without such a row.
     """
-    if not data.startswith(_MEMBER) and _VERSION.match(data):
-        yield from _records(data, 0)
-        return
+    yield from _records(data, _START)
+
+
+def _records(data: bytes, start: re.Pattern) -> Iterator[dict]:
+    """Records and gaps of ``data``; after every failed check the search goes on at the next match of ``start``.
+
+    A damaged member may show a version line of its own, and a damaged record may be followed by
+    members, so each place is read as what it looks like.
+    """
     at, lost, reason = 0, None, ""
     while at < len(data):
-        failed = None
-        if data.startswith(_MEMBER, at):
-            member = zlib.decompressobj(31)
-            try:
-                content = member.decompress(data[at:]) + member.flush()
-                end = len(data) - len(member.unused_data)
-                failed = None if member.eof else "compressed member is cut off"
-            except zlib.error:
-                failed = "compressed member is damaged"
-        elif _VERSION.match(data, at):
-            content, end = None, len(data)
+        if start is _START and data.startswith(_MEMBER, at):
+            rows, end, failed = _member(data, at)
         else:
-            failed = "no record starts here"
+            record, end, failed = _record(data, at)
+            rows = [record]
         if failed:
             lost, reason = (at, failed) if lost is None else (lost, reason)
-            version = _VERSION.search(data, at + 1)
-            starts = [x for x in (data.find(_MEMBER, at + 1), version.start() if version else -1) if x >= 0]
-            at = min(starts, default=len(data))
+            following = start.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if lost is not None:
             yield {"offset": lost, "length": at - lost, "gap": reason}
             lost = None
-        if content is None:
-            yield from _records(data, at)
-        else:
-            for record in _records(content, 0):
-                yield record | {"offset": at, "length": end - at}
+        for row in rows:
+            yield row | {"offset": at, "length": end - at}
         at = end
     if lost is not None:
         yield {"offset": lost, "length": len(data) - lost, "gap": reason}
 
 
-def _records(data: bytes, at: int) -> Iterator[dict]:
-    """Records of uncompressed bytes from ``at``; searches for a version line after every failed check."""
-    lost, reason = None, ""
-    while at < len(data):
-        record, end, failed = _record(data, at)
-        if failed:
-            lost, reason = (at, failed) if lost is None else (lost, reason)
-            following = _VERSION.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost is not None:
-            yield {"offset": lost, "length": at - lost, "gap": reason}
-            lost = None
-        yield record | {"offset": at, "length": end - at}
-        at = end
-    if lost is not None:
-        yield {"offset": lost, "length": len(data) - lost, "gap": reason}
+def _member(data: bytes, at: int) -> tuple[Iterator[dict], int, str]:
+    """Records and gaps of the compressed member at ``at``, where it ends, and the check that failed, if any."""
+    member, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and end < len(data):
+            parts.append(member.decompress(data[end : end + _BYTES_AT_ONCE]))
+            end = min(end + _BYTES_AT_ONCE, len(data))
+    except zlib.error:
+        return iter(()), at, "compressed member is damaged"
+    if not member.eof:
+        return iter(()), at, "compressed member is cut off"
+    content = b"".join(parts)
+    if not _VERSION.search(content):
+        return iter(()), at, "compressed member holds no record"
+    return _records(content, _VERSION), end - len(member.unused_data), ""
 
 
 def _headers(block: bytes) -> dict[str, str]:
