@@ -10,6 +10,7 @@ vectors, and the number of tables follows from the recall asked for at the thres
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -66,9 +67,9 @@ def link_embeddings(
     no pair below it is linked, and a pair at it is found with chance ``recall``, closer pairs
     with a higher one. ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable. Equal vectors are compared once and counted with their number.
-    Null and zero vectors, those with null or non-finite components and those with a length
-    other than the most common one have no links; so have rows with a null id. The rotations
-    are fitted on about ``sample`` vectors chosen by hash; all vectors are indexed.
+    Null and zero vectors and those with null or non-finite components have no links; so have
+    rows with a null id. Vectors of different lengths are not linked; each length has its own
+    index, with rotations fitted on about ``sample`` vectors chosen by hash. All vectors are indexed.
     """
     kind = "f4" if embeddings.schema[vector].dataType.elementType.typeName() == "float" else "f8"
 
@@ -83,12 +84,28 @@ def link_embeddings(
 
     rows = saved(embeddings.select(F.col(id).alias("id"), F.pandas_udf(pack, "binary")(F.col(vector)).alias("vector")))
     usable = rows.where("vector is not null and id is not null")
-    lengths = usable.groupBy(F.octet_length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if lengths is None:
+    lengths = usable.groupBy(F.octet_length("vector").alias("size")).count().orderBy("size").collect()
+    if not lengths:
         return rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    usable = usable.where(F.octet_length("vector") == lengths["size"])
+    classes = [
+        _link_classes(usable.where(F.octet_length("vector") == x["size"]), x["count"], kind, threshold, recall, sample, bucket, block)
+        for x in lengths
+    ]
+    classes = reduce(DataFrame.unionByName, classes)
+    linked = rows.where("id is not null and vector is not null").join(classes, "vector", "left")
+    alone = rows.where("id is null or vector is null").withColumns({"n_links": F.lit(None), "component_id": F.lit(None)})
+    return linked.unionByName(alone).select(
+        F.col("id").alias(id),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
+
+
+def _link_classes(
+    usable: DataFrame, total: int, kind: str, threshold: float, recall: float, sample: int, bucket: int, block: int
+) -> DataFrame:
+    """``vector, n_links, component_id`` for the distinct ones of ``total`` packed vectors of one length."""
     classes = usable.groupBy("vector").agg(F.min("id").alias("item"), F.count("*").alias("copies"))
-    total = lengths["count"]
     fitted = usable.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) <= min(1.0, sample / total) * (1 << 20))
     fitted = _matrix(fitted.select("vector").toPandas()["vector"], kind) if total else None
     if not len(fitted):
@@ -131,15 +148,8 @@ def link_embeddings(
     links = found.groupBy("item").agg(F.sum("links").alias("links"))
     component = connected_components(found, "item", "root").withColumnRenamed("node", "item")
     classes = coded.select("vector", "item", "copies").join(links, "item", "left").join(component, "item", "left")
-    classes = classes.select(
+    return classes.select(
         "vector",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "item").alias("component_id"),
     )
-    linked = rows.where("id is not null and vector is not null").join(classes, "vector", "left")
-    alone = rows.where("id is null or vector is null").withColumns({"n_links": F.lit(None), "component_id": F.lit(None)})
-    return linked.unionByName(alone).select(
-        F.col("id").alias(id),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )

@@ -113,6 +113,16 @@ def test_embeddings_match_all_pairs(spark):
     assert all(found[len(rows) + k] == (0, len(rows) + k) for k in range(len(odd)))
 
 
+def test_embeddings_of_several_lengths(spark):
+    rng = np.random.default_rng(3)
+    long, short = rng.normal(size=(40, 16)).tolist(), rng.normal(size=(10, 8)).tolist()
+    vectors = [*long, long[0], *short, short[0], [2.0]]
+    table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_embeddings(table, threshold=0.99).collect()}
+    assert {i: x for i, x in found.items() if x[0]} == {0: (1, 0), 40: (1, 0), 41: (1, 41), 51: (1, 41)}
+    assert len(found) == len(vectors)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     links = links.union(spark.createDataFrame([(100, 101), (102, 101), (5, 5), (None, 3)], "a long, b long"))
