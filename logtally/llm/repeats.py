@@ -1,11 +1,8 @@
-"""Removing byte strings that occur more than once in a corpus, by distributed prefix doubling.
-
-A suffix array ranks all positions by what follows them, and prefix doubling builds it by
-sorting (position, rank) pairs for longer and longer prefixes; a position whose prefix is unique
-needs no further sorting. Here only sampled positions are sorted: every string of ``length``
-bytes chooses one position inside itself by its content alone, so equal strings choose equal
-places, and about one byte in a hundred is chosen. Hashes take the place of ranks, since only
-equality matters. There are three rounds, each on what the one before left open:
+"""Removing byte strings that occur more than once in a corpus, by comparing positions chosen by content.
+
+Every string of ``length`` bytes chooses one position inside itself by its content alone, so
+equal strings choose equal places, and about one byte in a hundred is chosen. What stands around
+the chosen positions is compared by hash, since only equality matters. There are three rounds, each on what the one before left open:
 
 1. the first ``SEED`` bytes at the position: if they are unique, so is every string around it;
 2. everything covered by the strings that chose the position: if it occurs again, all of them do;
