@@ -2,7 +2,8 @@
 
 Every string of ``length`` bytes chooses one position inside itself by its content alone, so
 equal strings choose equal places, and about one byte in a hundred is chosen. What stands around
-the chosen positions is compared by hash, since only equality matters. There are three rounds, each on what the one before left open:
+the chosen positions is compared by hash, since only equality matters. There are three rounds,
+each on what the one before left open:
 
 1. the first ``SEED`` bytes at the position: if they are unique, so is every string around it;
 2. everything covered by the strings that chose the position: if it occurs again, all of them do;
