@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import (
+    centroids,
     credentials,
     decontaminate,
     embeddings,
     language,
+    licenses,
     mixing,
     ppm,
     repeats,
@@ -140,3 +144,44 @@ def credentials_found(spark: SparkSession, tables: str) -> DataFrame:
         listed(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight clusters of the embeddings: ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``.
+
+    Distances are squared and exact on the integer grid; an inertia adds them up over a cluster or over all vectors.
+    """
+    members, points = centroids.cluster_vectors(read_table(spark, "embeddings", tables))
+    names = [(k, hashlib.sha256(",".join(map(str, p)).encode()).hexdigest()) for k, p in enumerate(points.tolist())]
+    sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    sums = sums.join(spark.createDataFrame(names, "cluster int, centroid_sha256 string"), "cluster")
+    return members.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def licenses_found(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that each document names.
+
+    ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, found``. The base
+    columns cover the phrases that every scan reports, ``score`` says how far the document's licences restrict reuse.
+    """
+    found = licenses.find_licenses(read_table(spark, "documents", tables).select("doc_id", "text"))
+    base = F.filter("licenses.found", lambda p: p["base"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    words = F.transform(base, lambda p: p["word"])
+    return found.select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("licenses.found")).alias("labels"),
+        F.col("licenses.restricts").alias("score"),
+        "licenses.found",
+    )

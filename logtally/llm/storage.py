@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.layout import new_folder
 
+#: Folders that :func:`saved` has written in this process.
+_made: set[str] = set()
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and return a frame that reads it from there.
@@ -17,10 +20,20 @@ def saved(frame: DataFrame) -> DataFrame:
     application's checkpoint folder is cleared.
     """
     folder = new_folder(frame.sparkSession)
+    _made.add(folder)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def discard(frame: DataFrame) -> None:
+    """Delete the files of a frame that :func:`saved` returned and that nothing reads any more."""
+    spark, files = frame.sparkSession, frame.inputFiles()
+    for folder in [f for f in _made if any(f.rpartition("/")[2] in file for file in files)]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _made.remove(folder)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Send at most ``rows`` rows at a time to Python workers, for what is run inside the block.
