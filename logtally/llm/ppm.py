@@ -4,7 +4,7 @@ A byte is predicted from the ``ORDER`` bytes before it, across word boundaries.
 seen after them, the model pays for an escape and goes on with the next shorter context, where
 the symbols already ruled out are excluded from the counts. What a byte costs so depends only on
 the run of bytes that it ends. Every distinct run is counted and its cost worked out once, in a
-table that is dealt by context. A text's score adds up the costs of its runs: those of common runs
+table that is dealt by context; a context with very many runs is dealt by longer ones. A text's score adds up the costs of its runs: those of common runs
 travel with the tasks, all others are joined.
 
 Next to it stands a baseline that knows only how often whole words occur. The counts of common
@@ -24,16 +24,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import saved
+from logtally.llm.blocks import whole_groups
+from logtally.llm.storage import saved, small_batches
 
 ORDER = 6
 #: The token that ends every text. No word holds a line feed.
 END = b"\n"
 #: Runs whose costs travel with the tasks, at most.
 COMMON_RUNS = 2_000_000
-#: Bytes of text cut into runs at a time, and runs costed by one task on average, at most.
-BYTES_AT_ONCE, RUNS_AT_ONCE = 2_000_000, 500_000
-#: Runs are dealt by this many of the bytes before their last; shorter contexts are known to all tasks.
+#: Bytes of text cut into runs at a time.
+BYTES_AT_ONCE = 500_000
+#: Distinct runs that a task counts or costs at a time, about.
+RUNS_AT_ONCE = 500_000
+#: Runs are dealt by this many of the bytes before their last, or more; shorter contexts are known to all tasks.
 _DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
@@ -121,7 +124,7 @@ def count_runs(texts: DataFrame) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for runs, learn in runs_of((int(x), t) for frame in frames for x, t in zip(frame["learn"], frame["text"], strict=True)):
             held.append(np.unique(runs | (learn.astype(np.uint64) << np.uint64(56)), return_counts=True))
-            if sum(len(k) for k, _ in held) >= 3_000_000:
+            if sum(len(k) for k, _ in held) >= RUNS_AT_ONCE:
                 yield from flush()
         if held:
             yield from flush()
@@ -192,32 +195,57 @@ class Trie:
         return result
 
 
+def _context(order: int) -> Column:
+    """The ``order`` bytes before a run's last one, marked with the order."""
+    return F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * order) - 1)).bitwiseOR(F.lit(order << 56))
+
+
+def _entries(counts: DataFrame, orders: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`contexts_of` for runs that are first added up over what is longer than the longest order."""
+    short = F.col("run").bitwiseAND(F.lit((1 << 8 * (max(orders) + 1)) - 1))
+    found = counts.where("n > 0").groupBy(short.alias("run")).agg(F.sum("n").alias("n")).toPandas()
+    return contexts_of(found["run"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(float), orders)
+
+
 def cost_runs(counts: DataFrame) -> DataFrame:
     """``run, times, log`` from ``run, n, times``: the log10 probability of each run's last byte, learned from ``n``.
 
     All runs that share their last context bytes come to one task, which so has the full counts
-    of every longer context; there are few enough shorter ones to send them along.
+    of every longer context; there are few enough shorter ones to send them along. Where more than
+    ``RUNS_AT_ONCE`` runs share a context, they are dealt by the next longer one, and the context's own counts, 256 at most,
+    are sent along as well.
     """
-    spark = counts.sparkSession
-    short = counts.where("n > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * _DEALT_BY) - 1)).alias("run")).agg(F.sum("n").alias("n"))
-    short = short.toPandas()
-    shared = spark.sparkContext.broadcast(
-        contexts_of(short["run"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(float), range(_DEALT_BY))
-    )
+    known = [_entries(counts, range(_DEALT_BY))]
+    dealt = counts.withColumn("context", _context(_DEALT_BY))
+    for order in range(_DEALT_BY, ORDER):
+        large = saved(counts.groupBy(_context(order).alias("context")).count().where(F.col("count") > RUNS_AT_ONCE).select("context"))
+        if not large.limit(1).count():
+            break
+        split = counts.withColumn("context", _context(order)).join(F.broadcast(large), "context", "left_semi")
+        known.append(_entries(split, [order]))
+        longer = F.when(F.col("split"), _context(order + 1)).otherwise(F.col("context"))
+        dealt = dealt.join(F.broadcast(large.withColumn("split", F.lit(True))), "context", "left").withColumn("context", longer).drop("split")
+    shared = counts.sparkSession.sparkContext.broadcast(tuple(np.concatenate(x) for x in zip(*known, strict=True)))
+
+    def cost(rows: pd.DataFrame) -> pd.DataFrame:
+        runs, n = rows["run"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float)
+        shortest, found = rows["context"].to_numpy(np.int64) >> 56, [shared.value]
+        for order in range(_DEALT_BY, ORDER + 1):
+            found.append(contexts_of(runs[shortest <= order], n[shortest <= order], [order]))
+        trie = Trie.build(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return pd.DataFrame({"run": rows["run"], "times": rows["times"], "log": trie.score(runs)})
 
-    def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [frame for frame in frames if len(frame)]
-        if not held:
-            return
-        rows = pd.concat(held)
-        runs = rows["run"].to_numpy(np.int64).view(np.uint64)
-        keys, n = contexts_of(runs, rows["n"].to_numpy(float), range(_DEALT_BY, ORDER + 1))
-        trie = Trie.build(np.concatenate([shared.value[0], keys]), np.concatenate([shared.value[1], n]))
-        yield pd.DataFrame({"run": rows["run"], "times": rows["times"], "log": trie.score(runs)})
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for frame in whole_groups(frames, ["context"]):
+            held.append(frame)
+            if sum(map(len, held)) >= RUNS_AT_ONCE:
+                yield cost(pd.concat(held))
+                held.clear()
+        if held:
+            yield cost(pd.concat(held))
 
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-counts.count() // RUNS_AT_ONCE))
-    context = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * _DEALT_BY) - 1))
-    return counts.repartition(tasks, context).mapInPandas(cost, "run long, times long, log double")
+    return dealt.repartition("context").sortWithinPartitions("context").mapInPandas(run, "run long, times long, log double")
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,7 +268,9 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
     vocabulary = saved(count_words(docs.where(learn).select(F.col(text).alias("text"))))
     total, distinct = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     learned = F.coalesce(learn, F.lit(False)).alias("learn")
-    costs = saved(cost_runs(saved(count_runs(docs.select(F.col(text).alias("text"), learned)))))
+    with small_batches(docs.sparkSession):
+        counts = saved(count_runs(docs.select(F.col(text).alias("text"), learned)))
+    costs = saved(cost_runs(counts))
     sizes = costs.groupBy("times").count().toPandas().sort_values("times", ascending=False)
     often = sizes["times"][sizes["count"].cumsum() <= COMMON_RUNS].min()
     often = int(often) if often == often else 1 << 62
@@ -299,23 +329,25 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
                 for words, score, runs in zip(numbers, *score_runs(part["text"]), strict=True):
                     found = base[words]
                     rare, times = np.unique(words[np.isnan(found)], return_counts=True)
-                    rows.append((len(words), len(words) - times.sum(), np.nansum(found), score, hashes[rare], times, runs))
-                names = ["n_tokens", "n_common", "common_score", "run_score", "rare", "times", "runs"]
+                    rows.append((len(words), len(words) - times.sum(), np.nansum(found), score, hashes[rare], times, *np.unique(runs, return_counts=True)))
+                names = ["n_tokens", "n_common", "common_score", "run_score", "rare", "times", "runs", "run_times"]
                 yield pd.concat([part[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
 
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"id {kind}, n_tokens long, n_common long, common_score double, run_score double, rare array<long>, times array<long>, runs array<long>"
+    schema = f"id {kind}, n_tokens long, n_common long, common_score double, run_score double, rare array<long>, times array<long>, runs array<long>, run_times array<long>"
     scored = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInPandas(run, schema)
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
     rare = rare.join(numbered.where(F.col("n") < bar).withColumnRenamed("word", "rare"), "rare", "left")
     logs = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(norm)
     rare = rare.groupBy("row").agg(
         F.sum(F.col("times") * logs).alias("rare_score"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare")
     )
-    runs = scored.select("row", F.explode("runs").alias("run")).join(costs.where(F.col("times") < often).select("run", "log"), "run")
-    runs = runs.groupBy("row").agg(F.sum("log").alias("rare_runs"))
-    return scored.drop("rare", "times", "runs").join(rare, "row", "left").join(runs, "row", "left").select(
+    runs = scored.select("row", F.explode(F.arrays_zip("runs", "run_times")).alias("r")).select("row", F.col("r.runs").alias("run"), F.col("r.run_times").alias("n"))
+    runs = runs.join(costs.where(F.col("times") < often).select("run", "log"), "run")
+    runs = runs.groupBy("row").agg(F.sum(F.col("n") * F.col("log")).alias("rare_runs"))
+    return scored.drop("rare", "times", "runs", "run_times").join(rare, "row", "left").join(runs, "row", "left").select(
         F.col("id").alias(id),
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
