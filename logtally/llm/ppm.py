@@ -40,7 +40,7 @@ RUNS_AT_ONCE = 500_000
 _DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
-_WORDS_HELD = 500_000
+_WORDS_HELD = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -124,7 +124,7 @@ def count_runs(texts: DataFrame) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for runs, learn in runs_of((int(x), t) for frame in frames for x, t in zip(frame["learn"], frame["text"], strict=True)):
             held.append(np.unique(runs | (learn.astype(np.uint64) << np.uint64(56)), return_counts=True))
-            if sum(len(k) for k, _ in held) >= RUNS_AT_ONCE:
+            if sum(len(k) for k, _ in held) >= 2 * RUNS_AT_ONCE:
                 yield from flush()
         if held:
             yield from flush()
@@ -310,8 +310,8 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
         index: defaultdict = defaultdict(count().__next__)
         hashes, base = np.zeros(0, np.int64), np.zeros(0)
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at : at + 500]
+            for at in range(0, len(frame), 200):
+                part = frame.iloc[at : at + 200]
                 if len(index) > _WORDS_HELD:
                     index = defaultdict(count().__next__)
                     hashes, base = hashes[:0], base[:0]
