@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from logtally.plans import access, clients, courses, logs, members, persons, salary, words
+from logtally.plans import access, clients, courses, logs, members, pages, persons, salary, words
 
-MODULES = (courses, access, clients, logs, persons, members, salary, words)
-PATH_OPTIONS = ("log", "rules", "persons", "lines", "members", "countries", "salary", "out", "quarantine", "store")
+MODULES = (courses, access, clients, pages, logs, persons, members, salary, words)
+PATH_OPTIONS = ("log", "rules", "persons", "lines", "members", "countries", "salary", "out", "quarantine", "store", "visits")
 
 
 def jobs() -> dict:

@@ -44,6 +44,13 @@ def materialize(df: DataFrame, directory: str | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint folder and return a frame that reads it from there."""
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Round-robin rows over ``min_partitions`` tasks when ``df`` arrives in fewer.
 

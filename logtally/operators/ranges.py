@@ -25,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -165,7 +165,7 @@ def range_lookup(
     out = out or label
     profile = profile or profile_ranges(ranges, lo, hi)
     if not profile.levels:
-        return points.withColumn(out, F.lit(default).cast("string"))
+        return points.withColumn(out, F.lit(default).cast(ranges.schema[label].dataType))
     small = profile.broadcastable(max_broadcast_rows)
     if small or streaming:
         return _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile, small)
@@ -192,7 +192,7 @@ def _lookup_by_level(points, ranges, point, lo, hi, label, out, default, profile
         kept = [result[c] for c in result.columns]
         result = result.join(side, cond, "left").select(*kept, side["_rule.label"].alias(name))
         found.append(name)
-    labelled = F.coalesce(*[F.col(n) for n in found], F.lit(default).cast("string"))
+    labelled = _or_default([F.col(n) for n in found], default)
     return result.withColumn(out, labelled).drop(*found)
 
 
@@ -202,7 +202,53 @@ def _lookup_shuffled(points, ranges, point, lo, hi, label, out, default, profile
         keys, ranges.select(lo, hi, label), "_key", lo, hi, max_broadcast_rows=max_rows, profile=profile
     ).select("_key", F.col(label).alias("_label"))
     joined = points.join(matched, F.col(point) == F.col("_key"), "left")
-    return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(default).cast("string"))).drop("_key", "_label")
+    return joined.withColumn(out, _or_default([F.col("_label")], default)).drop("_key", "_label")
+
+
+def _or_default(labels: list[Column], default: str | None) -> Column:
+    """The first label that is not null; labels of any type can be looked up without a default."""
+    return F.coalesce(*labels, *([] if default is None else [F.lit(default)]))
+
+
+# Buckets that sorted values are spread over by with_successor.
+SUCCESSOR_BUCKETS = 4096
+
+
+def with_successor(values: DataFrame, value: str, out: str = "successor") -> DataFrame:
+    """Distinct numbers, each with the next larger one (NULL for the largest).
+
+    The numbers are sorted within buckets of equal width; only each bucket's smallest number, at
+    most ``SUCCESSOR_BUCKETS + 1`` in all, is put in order by a single task.
+    """
+    limits = values.agg(F.min(value).cast("double").alias("_least"), F.max(value).cast("double").alias("_most"))
+    spread = (F.col(value).cast("double") - F.col("_least")) / (F.col("_most") - F.col("_least") + 1)
+    bucket = F.floor(spread * SUCCESSOR_BUCKETS).alias("_bucket")
+    dealt = values.distinct().join(F.broadcast(limits)).select(value, bucket)
+    starts = dealt.groupBy("_bucket").agg(F.min(value).alias("_start"))
+    following = F.lead("_start").over(Window.partitionBy(F.lit(0)).orderBy("_bucket"))
+    starts = starts.select("_bucket", following.alias("_following"))
+    inside = F.lead(value).over(Window.partitionBy("_bucket").orderBy(value))
+    found = dealt.withColumn("_inside", inside).join(F.broadcast(starts), "_bucket")
+    return found.select(value, F.coalesce("_inside", "_following").alias(out))
+
+
+def narrowest_pieces(ranges: DataFrame, lo: str, hi: str, label: str, out: str = "range") -> DataFrame:
+    """Cut overlapping ranges into disjoint ones: ``lo, hi`` and ``out``, the narrowest range that holds them.
+
+    ``out`` is a struct of that range's own ``label, lo, hi``. Of equally narrow ranges the one
+    that starts later counts, then the smaller label. The pieces lie between neighbouring starts and ends, so each belongs
+    to one range as a whole and the answer at its first number holds for all of it. They suit
+    :func:`range_lookup`. Each start and end is compared with the ranges that hold it, so the work grows with how many
+    ranges overlap in one place.
+    """
+    usable = ranges.where(F.col(lo) <= F.col(hi)).groupBy(lo, hi).agg(F.min(label).alias(label))
+    starts = usable.select(F.col(lo).alias("_first")).union(usable.select(F.try_add(F.col(hi), F.lit(1))))
+    pieces = with_successor(starts.where("_first is not null"), "_first", "_next")
+    width = F.col(hi).cast("decimal(20,0)") - F.col(lo)
+    rank = F.struct(width, -F.col(lo).cast("decimal(20,0)"))
+    found = range_join(pieces, usable, "_first", lo, hi)
+    found = found.groupBy("_first", "_next").agg(F.min_by(F.struct(label, lo, hi), rank).alias(out))
+    return found.select(F.col("_first").alias(lo), F.coalesce(F.col("_next") - 1, F.lit((1 << 63) - 1)).alias(hi), out)
 
 
 def _start_hits(

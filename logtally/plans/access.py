@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from logtally import UNKNOWN_PROVINCE
 from logtally.functions.urls import url_group, url_has_scheme, url_item
 from logtally.operators.aggregates import count_by
+from logtally.operators.layout import stored
 from logtally.operators.ranges import (
     DEFAULT_MAX_BROADCAST_ROWS,
     RangeProfile,
     assert_disjoint,
+    narrowest_pieces,
     overlapping_pairs,
     profile_ranges,
     range_join,
@@ -60,6 +62,9 @@ __all__ = [
     "daily_distinct_clients_by_province",
     "subject_share_by_province",
     "merged_ip_rules",
+    "narrowest_rule_lookup",
+    "province_address_blocks",
+    "delivery_delay_by_province",
 ]
 
 RULES = "ip_ranges"
@@ -495,7 +500,11 @@ def merged_ip_rules(spark: SparkSession, tables: str | None = None, *, rules: st
     Ranges of one province that overlap or are adjacent are joined; ``rules`` counts the distinct
     ranges joined. Inverted rules are left out and an unreadable line fails the job.
     """
-    usable = valid_rules(read_rules(spark, tables, rules))
+    return merge_rules(valid_rules(read_rules(spark, tables, rules)))
+
+
+def merge_rules(usable: DataFrame) -> DataFrame:
+    """Join the overlapping and adjacent ranges of each province; see :func:`merged_ip_rules`."""
     ordered = Window.partitionBy("province").orderBy("snum", "enum")
     reach = F.max("enum").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     # try_add gives null at the largest BIGINT, after which no range can start.
@@ -504,3 +513,63 @@ def merged_ip_rules(spark: SparkSession, tables: str | None = None, *, rules: st
     usable = usable.withColumn("start", F.last("opens", ignorenulls=True).over(ordered))
     merged = usable.groupBy("province", "start").agg(F.max("enum").alias("enum"), F.count("*").alias("rules"))
     return merged.select("province", F.col("start").alias("snum"), "enum", "rules")
+
+
+def narrowest_rule_lookup(
+    spark: SparkSession, tables: str | None = None, *, rules: str | None = None, log: str | None = None
+) -> DataFrame:
+    """``record_id, ip_num, province, snum, enum`` for every well-formed access row, repeats kept.
+
+    For rule lists whose ranges nest or overlap: the narrowest rule that holds the client counts,
+    then the one that starts later, then the first province in code-point order. ``snum`` and
+    ``enum`` are that rule's bounds; clients outside every rule are ``未知`` without bounds. The rules are cut into
+    disjoint pieces first, so the log is labelled as fast as with disjoint rules.
+    """
+    pieces = stored(narrowest_pieces(valid_rules(read_rules(spark, tables, rules)), "snum", "enum", "province", out="rule"))
+    rows = read_access(spark, tables, log).select("record_id", "ip_num")
+    found = range_lookup(rows, pieces, "ip_num", "snum", "enum", "rule", default=None)
+    province = F.coalesce("rule.province", F.lit(UNKNOWN_PROVINCE)).alias("province")
+    return found.select("record_id", "ip_num", province, "rule.snum", "rule.enum")
+
+
+def province_address_blocks(spark: SparkSession, tables: str | None = None, *, rules: str | None = None) -> DataFrame:
+    """The fewest address blocks that cover exactly what each province's rules cover: ``province, cidr, addresses``.
+
+    Numbers that are no IPv4 addresses are left out. A merged range is split along the binary tree
+    of all blocks: from the smallest blocks to the largest, it takes the block at its start where
+    that is the second half of a larger one, and the block at its end where that is a first half.
+    """
+    usable = valid_rules(read_rules(spark, tables, rules)).where((F.col("enum") >= 0) & (F.col("snum") < 2**32))
+    usable = usable.withColumns({"snum": F.greatest("snum", F.lit(0)), "enum": F.least("enum", F.lit(2**32 - 1))})
+    merged = merge_rules(usable).select("province", "snum", (F.col("enum") + 1).alias("end"))
+    levels = merged.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(32))))
+    size = F.expr("shiftleft(1L, bits)")
+    first, last = F.expr("shiftright(snum + shiftleft(1L, bits) - 1, bits)"), F.expr("shiftright(end, bits)")
+    levels = levels.select("province", "bits", size.alias("addresses"), first.alias("first"), last.alias("last")).where("first < last")
+    odd = [F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("last") % 2 == 1, F.col("last") - 1)]
+    blocks = levels.withColumn("block", F.explode(F.array_distinct(F.array_compact(F.array(*odd)))))
+    start = F.col("block") * F.col("addresses")
+    dotted = F.concat_ws(".", *(F.shiftright(start, shift).bitwiseAND(F.lit(255)) for shift in (24, 16, 8, 0)))
+    return blocks.select("province", F.concat(dotted, F.lit("/"), 32 - F.col("bits")).alias("cidr"), "addresses")
+
+
+def delivery_delay_by_province(
+    spark: SparkSession,
+    tables: str | None = None,
+    *,
+    rules: str | None = None,
+    log: str | None = None,
+    rank_error: float = 0.0001,
+) -> DataFrame:
+    """Delivery delays in seconds that half, 95% and 99% of a province's rows keep: ``province, requests, p50, p95, p99``.
+
+    Each is the delay of one of the rows, about ``rank_error`` of the rows away at most from the exact
+    rank. Tasks summarise their own rows and the summaries are merged, so no province's delays are
+    ever sorted in one place. Rows without an event time are left out; a delay may be negative.
+    """
+    rows = labelled_access(spark, tables, rules=rules, log=log).where(F.col("event_time").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / 1e6
+    found = rows.select("province", delay.alias("delay")).groupBy("province").agg(
+        F.count(F.lit(1)).alias("requests"), F.percentile_approx("delay", [0.5, 0.95, 0.99], round(1 / rank_error)).alias("p")
+    )
+    return found.select("province", "requests", *(F.get("p", F.lit(i)).alias(name) for i, name in enumerate(("p50", "p95", "p99"))))

@@ -7,12 +7,14 @@ partial counts, not shuffled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.tokens import tokens
 from logtally.operators.aggregates import count_by
-from logtally.operators.layout import new_folder
+from logtally.operators.layout import new_folder, stored
 from logtally.operators.ranking import top_n_per_group
 from logtally.sources.tables import read_table
 from logtally.sources.text import write_tuples
@@ -23,6 +25,7 @@ __all__ = [
     "word_count_per_file",
     "top_words_per_file",
     "notes_search_index",
+    "ranked_notes_search",
 ]
 
 LINES = "text_lines"
@@ -87,3 +90,32 @@ def notes_search_index(
     out = out or new_folder(spark)
     index.repartitionByRange("word").sortWithinPartitions("word").write.mode("errorifexists").parquet(out)
     return spark.read.schema(index.schema).parquet(out)
+
+
+def ranked_notes_search(
+    spark: SparkSession, tables: str | None = None, *, search: str, lines: str | None = None, k: float = 1.2, b: float = 0.75
+) -> DataFrame:
+    """Files that hold any word of ``search``, best first: ``file_name, matched, score`` (the BM25 formula).
+
+    A word says more the fewer files hold it and the more often it occurs; ``k`` sets how soon repeats stop
+    counting, and ``b`` how much long files are held back. ``matched`` counts the different search words found. Words are compared as they
+    stand, with case and punctuation; a word repeated in ``search`` counts once. Every line becomes one
+    number per search word before anything is shuffled.
+    """
+    words = sorted({w for w in search.split(" ") if w})
+    found = F.filter(tokens("value"), lambda w: w != "")
+    rows = _lines(spark, tables, lines).select("file_name", found.alias("words"))
+
+    def times(word: str) -> Column:
+        return F.size(F.filter("words", lambda w: w == word))
+
+    counts = [F.sum(F.size("words")).alias("len"), *(F.sum(times(w)).alias(f"tf_{i}") for i, w in enumerate(words))]
+    files = stored(rows.groupBy("file_name").agg(*counts).where("len > 0"))
+    holding = [F.count_if(F.col(f"tf_{i}") > 0) for i in range(len(words))]
+    n, average, *frequent = files.agg(F.count(F.lit(1)), F.avg("len"), *holding).first()
+    matched, score = F.lit(0).cast("bigint"), F.lit(0.0)
+    for i, df in enumerate(frequent):
+        tf = F.col(f"tf_{i}")
+        matched += (tf > 0).cast("bigint")
+        score += math.log(1 + (n - df + 0.5) / (df + 0.5)) * tf * (k + 1) / (tf + k * (1 - b + b * F.col("len") / (average or 1)))
+    return files.select("file_name", matched.alias("matched"), score.alias("score")).where("matched > 0").orderBy(F.desc("score"))

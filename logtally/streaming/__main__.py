@@ -11,6 +11,8 @@ Jobs and their outputs:
 * ``hourly_hits`` (needs ``--rules``): hits per province and event hour in ``--result``.
 * ``closed_hourly_hits`` (needs ``--rules``): each closed hour appended once to ``--out``.
 * ``access_ingest``: typed access rows in ``--out``, malformed lines in ``--quarantine``.
+* ``client_sessions``: visits of every client in ``--result``.
+* ``deduplicated_ingest``: like ``access_ingest``, each delivery once.
 * ``teacher_popularity``, ``pair_counts``, ``word_count``: running counts in ``--result``.
 * ``course_ingest``: typed course rows in ``--out``, malformed rows in ``--quarantine``.
 """
@@ -32,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[
             "hits_by_province", "hourly_hits", "closed_hourly_hits", "access_ingest",
+            "client_sessions", "deduplicated_ingest",
             "teacher_popularity", "pair_counts", "course_ingest", "word_count",
         ],
     )
@@ -41,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--result", help="keyed result table folder")
     parser.add_argument("--out", help="append-only output folder")
     parser.add_argument("--quarantine", help="folder for malformed rows")
-    parser.add_argument("--lateness", help="closed_hourly_hits: how far behind the latest event time rows still count")
+    parser.add_argument("--lateness", help="closed_hourly_hits, client_sessions: how late rows may arrive and still count")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
@@ -58,6 +61,10 @@ def main(argv: list[str] | None = None) -> int:
         queries = access.start_closed_hourly_hits(spark, src, args.rules, args.out, ck, **late, **common)
     elif args.job == "access_ingest":
         queries = access.start_access_ingest(spark, src, args.out, args.quarantine, ck, **common)
+    elif args.job == "client_sessions":
+        queries = access.start_client_sessions(spark, src, args.result, ck, **late, **common)
+    elif args.job == "deduplicated_ingest":
+        queries = access.start_deduplicated_ingest(spark, src, args.out, args.quarantine, ck, **common)
     elif args.job == "teacher_popularity":
         queries = courses.start_teacher_popularity(spark, src, args.result, ck, **common)
     elif args.job == "pair_counts":

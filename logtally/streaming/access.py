@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally import UNKNOWN_PROVINCE
 from logtally.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_lookup
 from logtally.plans.access import checked_rules
+from logtally.plans.clients import join_slots, request_slot, slot_totals
 from logtally.sources.access_log import parse_access_log, with_access_fields
 from logtally.streaming import ACCESS_SCHEMA
 from logtally.streaming.results import batch_writer, read_result
@@ -159,3 +160,65 @@ def start_access_ingest(
         start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
         start_quarantine(stream, quarantine, f"{checkpoint}/quarantine", once),
     ]
+
+
+def start_client_sessions(
+    spark: SparkSession,
+    source: str,
+    result: str,
+    checkpoint: str,
+    pause: int = 1800,
+    lateness: str = "72 hours",
+    files_per_batch: int | None = None,
+    once: bool = True,
+) -> list[StreamingQuery]:
+    """Keep what :func:`read_client_sessions` needs to tell the visits of every client apart.
+
+    Rows received more than ``lateness`` after their event time are left out; any other may still
+    lengthen a visit or join two. So the stream counts requests by client, slot of the clock and
+    url, and visits are put together when they are read. A busy client's state is spread over all tasks. It is
+    forgotten once only rows that are left out could change it. The clock that decides this never
+    runs ahead of the arrival times, whatever event times a row claims.
+    """
+    late = F.expr(f"INTERVAL {lateness}")
+    rows = with_access_fields(access_stream(spark, source, files_per_batch)).where("reason is null and event_time is not null")
+    rows = rows.where(F.col("received_at") - late <= F.col("event_time")).withColumn("clock", F.least("event_time", "received_at"))
+    hour = F.window("clock", "1 hour")
+    counts = rows.withWatermark("clock", lateness).groupBy(hour, "ip_num", *request_slot(pause)).agg(*slot_totals())
+    counts = counts.select(F.col("window.start").alias("hour"), "ip_num", "slot", "request_url", "first", "last", "hits")
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(result, _SLOT))
+    return [start(writer, checkpoint, once)]
+
+
+_SLOT = ["hour", "ip_num", "slot", "request_url"]
+
+
+def read_client_sessions(spark: SparkSession, result: str, pause: int = 1800) -> DataFrame:
+    """Current ``ip_num, session_start, session_end, hits, urls``, visits still going on included."""
+    schema = "hour TIMESTAMP, ip_num BIGINT, slot BIGINT, request_url STRING, first BIGINT, last BIGINT, hits BIGINT"
+    return join_slots(read_result(spark, result, _SLOT, schema), pause)
+
+
+def start_deduplicated_ingest(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    quarantine: str,
+    checkpoint: str,
+    disorder: str = "1 hour",
+    files_per_batch: int | None = None,
+    once: bool = True,
+) -> list[StreamingQuery]:
+    """Typed rows appended to ``out`` and malformed lines to ``quarantine``, each delivery once.
+
+    Copies of a delivery share its ``record_id`` and ``received_at``. The stream comes in order of
+    arrival, give or take ``disorder``, so a delivery is remembered for that long after its time;
+    whatever is older than that can only be a copy and is left out.
+    """
+    stream = access_stream(spark, source, files_per_batch).withWatermark("received_at", disorder)
+    stream = stream.dropDuplicates(["record_id", "received_at"])
+    typed, _ = parse_access_log(stream)
+    return [
+        start(typed.writeStream.format("parquet").option("path", out), f"{checkpoint}/typed", once),
+        start_quarantine(stream, quarantine, f"{checkpoint}/quarantine", once),
+    ]
