@@ -41,6 +41,8 @@ _DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
 _WORDS_HELD = 200_000
+#: Texts that are scored together, 256 at most.
+TEXTS_AT_ONCE = 200
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -295,11 +297,16 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
         runs, costs, *_ = shared.value
         score, rare = np.zeros(len(texts)), [[np.zeros(0, np.int64)] for _ in range(len(texts))]
         for found, number in runs_of(enumerate(texts)):
-            distinct, at = np.unique(found, return_inverse=True)
-            place, known = _find(runs, distinct)
+            # A run has 56 bits, so the number of its text goes with it through one plain sort.
+            found = np.sort(found << np.uint64(8) | number.astype(np.uint64))
+            found, number = found >> np.uint64(8), (found & np.uint64(255)).astype(np.int64)
+            start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+            times = np.diff(np.r_[start, len(found)])
+            place, known = _find(runs, found[start])
             if len(runs):
-                score += np.bincount(number, np.where(known, costs[place], 0)[at], len(texts))
-            others = np.flatnonzero(~known[at])
+                score += np.bincount(number, np.repeat(np.where(known, costs[place], 0), times), len(texts))
+            others = np.flatnonzero(np.repeat(~known, times))
+            others = others[np.argsort(number[others], kind="stable")]
             cuts = np.flatnonzero(np.diff(number[others])) + 1
             for part in np.split(others, cuts) if len(others) else []:
                 rare[number[part[0]]].append(found[part].view(np.int64))
@@ -310,8 +317,8 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
         index: defaultdict = defaultdict(count().__next__)
         hashes, base = np.zeros(0, np.int64), np.zeros(0)
         for frame in frames:
-            for at in range(0, len(frame), 200):
-                part = frame.iloc[at : at + 200]
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                part = frame.iloc[at : at + TEXTS_AT_ONCE]
                 if len(index) > _WORDS_HELD:
                     index = defaultdict(count().__next__)
                     hashes, base = hashes[:0], base[:0]
