@@ -1,7 +1,8 @@
 """Near-duplicate documents by 64-bit similarity hashes within a few differing bits.
 
-Fingerprints that differ in at most ``bits`` bits agree on at least one of ``bits + 1`` slices,
-so the distinct fingerprints are grouped by the value of each slice. Inside a group they are
+Fingerprints that differ in at most ``bits`` bits agree on at least one of ``bits + 1`` slices, on
+two of ``bits + 2``, and so on. So the distinct fingerprints are grouped by the values of each
+choice of slices, of more slices the more fingerprints there are. Inside a group they are
 sorted by Gray rank, which puts codes with few differences side by side, and a hierarchy is
 built over runs of neighbours: each node keeps the bits that all codes below it share. Two
 nodes whose shared bits already differ in too many places are dropped with everything below
@@ -10,6 +11,8 @@ them; the others are opened level by level, as more shared bits add to the diffe
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -101,18 +104,26 @@ def close_codes(left: np.ndarray, right: np.ndarray | None, bits: int) -> tuple[
         i, j = i[inside], j[inside]
 
 
+def plan_slices(codes: int, bits: int, group: int) -> int:
+    """How many slices have to agree, so that ``codes`` spread evenly give groups of about ``group`` at most."""
+    agree = 1
+    while codes >> min(63, 64 * agree // (bits + agree)) > group and agree < 4:
+        agree += 1
+    return agree
+
+
 def link_fingerprints(codes: DataFrame, bits: int = 4, block: int = 2048) -> DataFrame:
     """``code, component``: distinct BIGINT fingerprints that are linked to others, by connected component.
 
     ``codes`` has one column ``code``. Two codes are linked when they differ in at most
-    ``bits`` bits (below 64). Each block returns only the links that keep its codes connected,
+    ``bits`` bits (below 64); the links are the same however many slices are used. Each block returns only the links that keep its codes connected,
     so a group of many near copies gives as many links as codes, not all pairs.
     """
-    edges = np.linspace(0, 64, bits + 2).astype(int)
-    slices = [
-        F.shiftrightunsigned("code", int(a)).bitwiseAND(F.lit((1 << int(b - a)) - 1)) * (bits + 1) + k
-        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))
-    ]
+    agree = plan_slices(codes.count(), bits, block)
+    edges = np.linspace(0, 64, bits + agree + 1).astype(int).tolist()
+    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    chosen = np.array([sum(some) for some in combinations(masks, agree)], np.uint64).view(np.int64).tolist()
+    slices = [F.xxhash64(F.lit(k), F.col("code").bitwiseAND(F.lit(mask))) for k, mask in enumerate(chosen)]
     dealt = pair_blocks(codes.select("code", F.explode(F.array(*slices)).alias("slice")), "slice", F.col("code"), block)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame | None:

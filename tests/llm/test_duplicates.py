@@ -65,6 +65,35 @@ def test_near_duplicates_match_all_pairs(docs, texts, block, monkeypatch):
             assert (row.fingerprint, row.component_id) == (f"{codes[row.doc_id]:016x}", root[row.doc_id])
 
 
+@pytest.mark.parametrize("agree", [1, 2, 3, 4])
+def test_any_number_of_slices_gives_the_same_links(spark, monkeypatch, agree):
+    monkeypatch.setattr(simhash, "plan_slices", lambda codes, bits, group: agree)
+    rng = np.random.default_rng(agree)
+    codes = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    for at in range(100, 300):  # up to five differing bits
+        codes[at] = codes[at - 100] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, 5).astype(np.uint64))
+    root = brute_components(300, lambda i, j: (int(codes[i]) ^ int(codes[j])).bit_count() <= 4)
+    table = spark.createDataFrame([(c,) for c in codes.view(np.int64).tolist()], "code long")
+    found = {r.code: r.component for r in simhash.link_fingerprints(table).collect()}
+    groups = {(root[i], found.get(c, c)) for i, c in enumerate(codes.view(np.int64).tolist())}
+    assert len(groups) == len(set(root)) == len({c for _, c in groups})
+
+
+def test_more_slices_for_more_codes():
+    assert [simhash.plan_slices(n, 4, 2048) for n in (0, 10**6, 10**8, 10**10, 10**13)] == [1, 1, 2, 3, 4]
+
+
+def test_planted_passages_are_removed_everywhere(spark):
+    """400 bytes that five documents share are cut out of all of them; 399 shared bytes stay."""
+    draw = random.Random(8)
+    passage, short = ("".join(draw.choices("abcdefgh ", k=n)) for n in (400, 399))
+    own = ["".join(draw.choices("ijklmnop ", k=500)) for _ in range(8)]
+    texts = [f"{own[i][:390]}{i}{passage if i < 5 else short}{i}{own[i][390:]}" for i in range(8)]
+    found = repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    removed = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found.collect()}
+    assert removed == {i: [(391, 791)] if i < 5 else [] for i in range(8)}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert simhash.near_duplicates(none).count() == 0
