@@ -2,8 +2,9 @@
 
 Iterative quantisation learns a rotation of the principal axes under which the signs of the
 coordinates lose least, which also balances the bits. The code is cut into substrings, each of
-which indexes a table; vectors that agree on a whole substring meet in a bucket and are compared
-again by their original coordinates. The length of the substrings follows the number of
+which indexes a table; vectors that agree on a whole substring meet in a bucket. There
+short sketches are compared first (on which sides of random planes the vectors lie), so that only those with a close
+one beside them are fetched and compared by their original coordinates. The length of the substrings follows the number of
 vectors, and the number of tables follows from the recall asked for at the threshold.
 """
 
@@ -34,6 +35,16 @@ def learn_rotation(sample: np.ndarray, seed: int, steps: int = 30) -> np.ndarray
     return axes @ rotation
 
 
+#: Planes, and so bits, that vectors of a bucket are compared by before they are fetched.
+SKETCH_BITS = 256
+
+
+def most_bits_apart(threshold: float) -> int:
+    """Differing bits of two sketches that hardly any pair at the threshold exceeds: six standard deviations above the mean."""
+    differ = math.acos(threshold) / math.pi
+    return math.ceil(SKETCH_BITS * differ + 6 * math.sqrt(SKETCH_BITS * differ * (1 - differ)))
+
+
 def plan_tables(rows: int, threshold: float, recall: float, bucket: int) -> tuple[int, int]:
     """Bits of a substring and number of tables.
 
@@ -114,15 +125,35 @@ def _link_classes(
     bits = min(bits, fitted.shape[1])
     each = fitted.shape[1] // bits
     turns = np.hstack([learn_rotation(fitted, seed)[:, : each * bits] for seed in range(-(-tables // each))])[:, : tables * bits]
+    planes = np.random.default_rng(0).normal(size=(fitted.shape[1], SKETCH_BITS))
     weights = 1 << np.arange(bits)
 
     def encode(vectors: pd.Series) -> pd.Series:
         signs = (_matrix(vectors, kind) @ turns >= 0).reshape(len(vectors), tables, bits)
         return pd.Series(list((signs * weights).sum(axis=2)), dtype=object)
 
-    coded = saved(classes.withColumn("keys", F.pandas_udf(encode, "array<int>")(F.col("vector"))))
-    dealt = coded.select("*", F.posexplode("keys").alias("table", "value"))
-    dealt = dealt.withColumn("bucket", F.col("value").cast("long") * tables + F.col("table")).drop("value")
+    def sketch(vectors: pd.Series) -> pd.Series:
+        return pd.Series([x.tobytes() for x in np.packbits(_matrix(vectors, kind) @ planes >= 0, axis=1)], dtype=object)
+
+    keys, sketches = F.pandas_udf(encode, "array<int>")(F.col("vector")), F.pandas_udf(sketch, "binary")(F.col("vector"))
+    coded = saved(classes.withColumns({"keys": keys, "sketch": sketches}))
+    dealt = coded.select("item", "sketch", F.posexplode("keys").alias("table", "value"))
+    dealt = dealt.withColumn("bucket", F.col("value").cast("long") * tables + F.col("table")).select("item", "sketch", "bucket")
+    apart = most_bits_apart(threshold)
+
+    def nominate(frame: pd.DataFrame) -> pd.DataFrame | None:
+        """Members of a block with another one whose sketch is close."""
+        codes, part = np.frombuffer(b"".join(map(bytes, frame["sketch"])), np.uint64).reshape(len(frame), -1), frame["part"].to_numpy()
+        left, right = np.flatnonzero(part == frame["lo"].iat[0]), np.flatnonzero(part == frame["hi"].iat[0])
+        if not len(left) or not len(right):
+            return None
+        distance = sum(np.bitwise_count(codes[left, None, word] ^ codes[None, right, word]).astype(np.int16) for word in range(codes.shape[1]))
+        close = (distance <= apart) & (left[:, None] != right)
+        members = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
+        return frame.iloc[members][["item", "bucket"]]
+
+    near = saved(block_map(pair_blocks(dealt, "bucket", F.col("item"), block), "bucket", nominate, "item long, bucket long").distinct())
+    dealt = near.withColumn("table", F.pmod("bucket", F.lit(tables)).cast("int")).join(coded.drop("sketch"), "item")
     dealt = pair_blocks(dealt, "bucket", F.col("item"), block)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame | None:
