@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, unused_name
 
 #: Kinds in the order in which spans with the same start are listed: pattern, group that holds
 #: the value, its least length, and words of which (in any case) a text must hold one.
@@ -140,14 +140,15 @@ def mask_live_credentials(docs: DataFrame, id: str = "doc_id", text: str = "text
     so repeated ids with other texts are judged apart.
     """
     key = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
-    live = find_credentials(docs.withColumn("_key", key), "_key", text, owner)
-    live = live.select(F.xxhash64("_key").alias("_masked"), F.filter("found", lambda s: s["live"]).alias("_spans"))
-    live = live.where(F.size("_spans") > 0).dropDuplicates(["_masked"])
-    rows = docs.join(live, F.xxhash64(key) == F.col("_masked"), "left")
+    found = find_credentials(docs.select(key.alias("key"), F.col(text).alias("text"), F.col(owner).alias("owner")), "key", "text", "owner")
+    masked, spans = unused_name("masked", docs), unused_name("spans", docs)
+    live = found.select(F.xxhash64("key").alias(masked), F.filter("found", lambda s: s["live"]).alias(spans))
+    live = live.where(F.size(spans) > 0).dropDuplicates([masked])
+    rows = docs.join(live, F.xxhash64(key) == F.col(masked), "left")
     names = docs.columns
 
     def cut_all(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([mask_spans(*x) for x in zip(texts, starts, ends, strict=True)])
 
-    cut = F.pandas_udf(cut_all, "string")(F.col(text), F.col("_spans.start"), F.col("_spans.end"))
-    return rows.withColumn(text, F.when(F.size("_spans") > 0, cut).otherwise(F.col(text))).select(*names)
+    cut = F.pandas_udf(cut_all, "string")(F.col(text), F.col(f"{spans}.start"), F.col(f"{spans}.end"))
+    return rows.withColumn(text, F.when(F.size(spans) > 0, cut).otherwise(F.col(text))).select(*names)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, unused_name
 
 #: A-Z become lower case; all ASCII but letters and digits separates words.
 _NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -86,7 +86,8 @@ def find_benchmark_text(
     words; an item with fewer words is one window as a whole. ``spans`` are character offsets
     of the merged hits in the original text, end exclusive; ``items`` the distinct item ids
     (as strings) found. Null and empty texts have no words; an item without an id marks words
-    but is not listed. An empty benchmark hits nothing.
+    but is not listed. An empty benchmark hits nothing. Every row comes back, repeated rows too; an
+    existing column ``contamination`` is replaced.
 
     The benchmark is sent to the executors in portions of about ``automaton_bytes`` of text;
     beyond the first, each portion takes another pass over documents kept in the shared folder.
@@ -98,7 +99,7 @@ def find_benchmark_text(
     for k in range(portions):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == k).collect()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
-        found.append(f"contamination_{k}_")
+        found.append(unused_name(f"contamination_{k}", docs))
         docs = docs.withColumn(found[-1], _scanner(shared, window)(F.col(text)))
         docs = saved(docs) if k + 1 < portions else docs
     ranges = F.flatten(F.array(*(F.col(c)["ranges"] for c in found)))

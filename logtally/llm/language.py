@@ -89,7 +89,8 @@ def identify_language(
     ``text``, ``host``, ``domain``, ``suffix`` and ``declared`` are columns of ``docs``; what is
     null gives no evidence. ``identified`` is false when the text has no letters or no language
     reaches ``least``, as for random letters and unknown languages; ``language`` then is the best guess. With no labelled rows
-    every language is null. Every row comes back, repeated rows too.
+    every language is null. Every row comes back, repeated rows too. An input column named like one
+    of the three results should not be in ``keep``.
     """
     names, table = fit_text_model(labelled, label_text, label, sample)
     none = F.lit(None).cast("string")
@@ -138,11 +139,13 @@ def identify_language(
     language = F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", F.col("top")).cast("int"))
     unknown = F.exp(float(np.log(UNKNOWN)) - F.col("top"))
     chance = 1 / F.aggregate("posterior", unknown, lambda a, x: a + F.exp(x - F.col("top")))
-    return rows.select(
+    # Worked out before the caller's columns appear under their own names, which may be the same as the ones used here.
+    found = F.struct(language.alias("language"), chance.alias("probability"), F.col("guess").isNotNull().alias("letters"))
+    return rows.select("row", found.alias("found")).select(
         *(F.col("row")[c].alias(c) for c in kept),
-        language.alias("language"),
-        chance.alias("probability"),
-        (F.col("guess").isNotNull() & (chance >= least)).alias("identified"),
+        F.col("found.language").alias("language"),
+        F.col("found.probability").alias("probability"),
+        (F.col("found.letters") & (F.col("found.probability") >= least)).alias("identified"),
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ways of rounding that are tried for each source.
@@ -150,10 +150,14 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
 
 
 def take_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each with its number of ``copies`` (column added last)."""
+    """The rows of ``docs`` that the mix takes, each with its number of ``copies`` (column added last).
+
+    An existing column ``copies`` is replaced.
+    """
     base = F.lit(1.0) if options.get("base") is None else options["base"]
     _, plan = mixing_plan(docs, id, text, source, **options)
-    plan = plan.select(F.col("source").alias("_source"), F.col("multiplier").alias("_multiplier"), F.col("draw").alias("_draw"))
-    taken = docs.join(plan, docs[source].eqNullSafe(plan["_source"]))
-    copies = _copies(base, F.col("_multiplier"), options.get("most", 2), F.col(id), F.col("_draw"))
-    return taken.withColumn("copies", copies).where("copies > 0").drop("_source", "_multiplier", "_draw")
+    name = unused_name("plan", docs)
+    plan = plan.select(F.struct("source", "multiplier", "draw").alias(name))
+    taken = docs.join(plan, docs[source].eqNullSafe(plan[name]["source"]))
+    copies = _copies(base, F.col(name)["multiplier"], options.get("most", 2), F.col(id), F.col(name)["draw"])
+    return taken.withColumn("copies", copies).where("copies > 0").drop(name)

@@ -25,6 +25,14 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, or with underscores added until no column of the frames is called so."""
+    taken = {c.lower() for frame in frames for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def discard(frame: DataFrame) -> None:
     """Delete the files of a frame that :func:`saved` returned and that nothing reads any more."""
     spark, files = frame.sparkSession, frame.inputFiles()

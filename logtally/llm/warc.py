@@ -25,6 +25,8 @@ _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
 _START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
 _BYTES_AT_ONCE = 1 << 20
+#: Pages of up to this many bytes share archives.
+_SMALL = 1 << 18
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS = (
     "archive string, offset long, length long, gap string, record_type string, record_id string, target_uri string, "
@@ -49,7 +51,7 @@ def write_pages(
     url: str = "url",
     html: str = "html",
     least_bytes: int = 0,
-    records_per_file: int = 5000,
+    archive_bytes: int = 1 << 30,
 ) -> None:
     """Write one record per row of ``pages`` into archives below ``folder``.
 
@@ -57,6 +59,7 @@ def write_pages(
     smallest id is written in full (``response``); the others become ``revisit`` records that
     name it. Shorter payloads are always written in full. A null payload counts as empty. Rows
     without an id come after all others; rows that repeat the smallest id are all responses.
+    No archive holds more than about ``archive_bytes`` of payloads, or more than one record if that is larger.
     A record's id is ``urn:page:<id>``; a revisit keeps the HTTP headers of its response, and so
     the length of the full payload.
     """
@@ -68,6 +71,9 @@ def write_pages(
         F.octet_length(payload).alias("bytes"),
         payload_digest(payload).alias("digest"),
     )
+    # Spark cuts files by records, so pages are written by size: each class has payloads of up to 16 times the size before.
+    size = F.when(F.col("bytes") < _SMALL, 0).otherwise(F.ceil(F.log2(F.col("bytes") / _SMALL + 1e-9) / 4)).cast("int")
+    sizes = [r["size"] for r in rows.select(size.alias("size")).distinct().collect()]
     shared = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     # Written first, so that its size is known: pages are then not shuffled for a few shared digests.
     shared = saved(shared.where("n > 1 and first is not null").select("digest", "first"))
@@ -99,8 +105,10 @@ def write_pages(
         http,
         F.when(F.col("again"), "").otherwise(F.col("payload")),
     )
-    writer = rows.select(record.alias("value")).write.option("lineSep", END)
-    writer.option("maxRecordsPerFile", records_per_file).text(folder)
+    for k in sizes or [0]:
+        most = max(1, archive_bytes // (_SMALL << 4 * k))
+        part = rows.where(size == k) if len(sizes) > 1 else rows
+        part.select(record.alias("value")).write.mode("append").option("lineSep", END).option("maxRecordsPerFile", most).text(folder)
 
 
 def read_archive(data: bytes) -> Iterator[dict]:
