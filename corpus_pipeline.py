@@ -11,35 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import credentials, decontaminate, language, mixing, simhash
-from logtally.llm.storage import saved
+from logtally.llm.storage import saved, unused_name
 from logtally.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """A written copy of ``docs`` in which every row has its own ``row_number``."""
-    return saved(docs.withColumn("row_number", F.monotonically_increasing_id()))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A written copy of ``docs`` in which every row has its own number, and the name of that new column."""
+    number = unused_name("row_number", docs)
+    return saved(docs.withColumn(number, F.monotonically_increasing_id())), number
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without letters and those of no recognisable language."""
-    rows = _numbered(docs)
-    found = language.identify_language(rows, rows, F.col("text"), F.col("source"), keep=["row_number"])
-    return rows.join(found.where("identified").select("row_number"), "row_number", "left_semi").select(docs.columns)
+    rows, number = _numbered(docs)
+    found = language.identify_language(rows, rows, F.col("text"), F.col("source"), keep=[number])
+    return rows.join(found.where("identified").select(number), number, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of every group of near-duplicates: one with the smallest id, or without any if none has one."""
-    rows = _numbered(docs)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    rows, number = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(number).alias("number"))
     found = simhash.near_duplicates(rows.select(key.alias("key"), "text"), id="key")
-    first = found.where("key.row_number = component_id.row_number").select("key.row_number")
-    return rows.join(first, "row_number", "left_semi").select(docs.columns)
+    first = found.where("key.number = component_id.number").select(F.col("key.number").alias(number))
+    return rows.join(first, number, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_benchmark_text(docs, read_table(spark, "benchmark", tables))
-    return found.where("contamination.n_hit = 0").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = decontaminate.find_benchmark_text(rows, read_table(spark, "benchmark", tables))
+    return found.where("contamination.n_hit = 0").select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
