@@ -8,8 +8,8 @@ from logtally.llm import credentials, decontaminate, embeddings, language, licen
 
 #: Names that operators use for columns of their own. The values are of types that would do harm in their place.
 TAKEN = ["top", "row", "logs", "guess", "found", "contamination", "copies", "plan", "masked", "spans", "row_number", "evidence", "key", "size", "n"]
-#: Operators that return the columns of their input.
-PASS_ON = {"languages", "benchmark", "masked", "licences"}
+#: Operators that return the columns of their input, with the column that they add.
+RESULTS = {"languages": "language", "benchmark": "contamination", "masked": "text", "licences": "licenses"}
 GOOD = "the cat and the dog sat in the garden of the old house with this red water "
 
 
@@ -49,7 +49,7 @@ def test_columns_named_like_internal_ones(spark, docs, tmp_path):
     plain = plain.withColumns({name: F.lit(None).cast("int") for name in TAKEN if name not in plain.columns})
     expected = operators(spark, plain, str(tmp_path / "plain"))
     for name, found in operators(spark, docs, str(tmp_path / "taken")).items():
-        passed_on = set(TAKEN) - {"contamination"} if name in PASS_ON else set()
+        passed_on = set(TAKEN) - {RESULTS[name]} if name in RESULTS else set()
         results = [c for c in found.columns if c not in passed_on]
         assert found.count() == docs.count(), name
         assert sorted(map(str, found.select(results).collect())) == sorted(map(str, expected[name].select(results).collect())), name
