@@ -31,7 +31,7 @@ from logtally.operators.ranges import (
 )
 from logtally.operators.ranking import top_k, top_n_per_group
 from logtally.plans.courses import utc_day
-from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields
+from logtally.sources.access_log import parse_access_log, raw_access_fields, type_access_fields, wellformed_rows
 from logtally.sources.ip_rules import load_ip_rules as parse_rule_lines
 from logtally.sources.ip_rules import valid_rules
 from logtally.sources.tables import read_table, table_path, table_version
@@ -86,8 +86,7 @@ def read_rules(spark: SparkSession, tables: str | None = None, rules: str | None
 def read_access(spark: SparkSession, tables: str | None = None, log: str | None = None) -> DataFrame:
     """Well-formed access rows with ``ip, ip_num, event_time, request_url`` (raw line dropped)."""
     scan = read_table(spark, LOG, tables, log).select("record_id", "line", "received_at")
-    fields = raw_access_fields(scan).drop("line")
-    return type_access_fields(fields).where(F.col("reason").isNull()).drop("reason")
+    return wellformed_rows(raw_access_fields(scan).drop("line"))
 
 
 # Profiles of rule tables already checked in this process, keyed by application and by the
@@ -187,8 +186,8 @@ def hits_by_province(
     if jdbc_url is not None:
         from logtally.sources.jdbc import append_by_position
 
-        # one row per province: keep it so the append and the caller share one computation
-        counts = counts.cache()
+        # one row per province: stored, so that the append and the caller share one computation
+        counts = stored(counts)
         append_by_position(counts, jdbc_url, jdbc_table, jdbc_properties or {})
     return counts
 

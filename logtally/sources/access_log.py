@@ -77,9 +77,22 @@ def with_access_fields(records: DataFrame, line: str = "line") -> DataFrame:
     return type_access_fields(raw_access_fields(records, line))
 
 
+def wellformed_rows(fields: DataFrame) -> DataFrame:
+    """Well-formed rows only, from the output of :func:`raw_access_fields`, with ``ip_num`` and ``event_time``.
+
+    A malformed address gives no list of fragments to explode, so it is tested once. A filter would
+    be moved below the projection, and the test repeated there.
+    """
+    fragments = F.explode(F.when(ip_is_wellformed("ip"), F.array(ip_fragments("ip")))).alias("_fragments")
+    kept = [c for c in fields.columns if c != "_epoch"]
+    time = epoch_seconds_to_timestamp(F.col("_epoch")).alias("event_time")
+    rows = fields.select(*kept, time, fragments)
+    return rows.withColumn("ip_num", fold_fragments(F.col("_fragments"))).drop("_fragments")
+
+
 def access_rows(records: DataFrame, line: str = "line") -> DataFrame:
     """Well-formed rows only: the input columns plus ``ip``, ``ip_num``, ``event_time``, ``request_url``."""
-    return with_access_fields(records, line).where(F.col("reason").isNull()).drop("reason")
+    return wellformed_rows(raw_access_fields(records, line))
 
 
 def parse_access_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally import UNKNOWN_PROVINCE
+from logtally.operators.layout import stored
 from logtally.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_lookup
 from logtally.plans.access import checked_rules
 from logtally.plans.clients import join_slots, request_slot, slot_totals
-from logtally.sources.access_log import parse_access_log, with_access_fields
+from logtally.sources.access_log import access_rows, parse_access_log
 from logtally.streaming import ACCESS_SCHEMA
 from logtally.streaming.results import batch_writer, read_result
 from logtally.streaming.runner import start
@@ -35,9 +36,9 @@ def labelled_stream(
     """Well-formed rows of ``stream`` with ``ip_num``, ``event_time`` and ``province``."""
     usable, profile = checked_rules(spark, rules=rules)
     # The static side of a stream-static join is evaluated again for every micro-batch; keep
-    # the checked rules instead of re-reading them each time.
-    usable = usable.cache()
-    rows = with_access_fields(stream).where(F.col("reason").isNull()).drop("reason", "line")
+    # the checked rules instead of parsing them each time.
+    usable = stored(usable)
+    rows = access_rows(stream).drop("line")
     found = range_lookup(rows, usable, "ip_num", "snum", "enum", "province", max_broadcast_rows=max_rules, profile=profile, streaming=True)
     return found.withColumn("province", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)))
 
@@ -181,7 +182,7 @@ def start_client_sessions(
     runs ahead of the arrival times, whatever event times a row claims.
     """
     late = F.expr(f"INTERVAL {lateness}")
-    rows = with_access_fields(access_stream(spark, source, files_per_batch)).where("reason is null and event_time is not null")
+    rows = access_rows(access_stream(spark, source, files_per_batch)).where("event_time is not null")
     rows = rows.where(F.col("received_at") - late <= F.col("event_time")).withColumn("clock", F.least("event_time", "received_at"))
     hour = F.window("clock", "1 hour")
     counts = rows.withWatermark("clock", lateness).groupBy(hour, "ip_num", *request_slot(pause)).agg(*slot_totals())
