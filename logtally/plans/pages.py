@@ -47,7 +47,7 @@ def last_view_before_request(
         none.cast("struct<visited_at:timestamp,visit_id:bigint>").alias("view"),
     )
     views = read_table(spark, VISITS, tables, visits).where("visited_at is not null").select("url", "visited_at", "visit_id")
-    views = teacher_pages(views.distinct(), "url").select(
+    views = teacher_pages(views, "url").select(
         "subject", "teacher", F.col("visited_at").alias("at"), F.lit(1).alias("kind"), F.col("visit_id").alias("record_id"),
         F.struct("visited_at", "visit_id").alias("view"),
     )
