@@ -34,13 +34,15 @@ END = b"\n"
 COMMON_RUNS = 2_000_000
 #: Bytes of text cut into runs at a time.
 BYTES_AT_ONCE = 500_000
-#: Distinct runs that a task counts or costs at a time, about.
+#: Distinct runs that a task costs at a time, about.
 RUNS_AT_ONCE = 500_000
+#: Distinct runs that a task counts before it passes them on.
+RUNS_HELD = 2_500_000
 #: Runs are dealt by this many of the bytes before their last, or more; shorter contexts are known to all tasks.
 _DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
 COMMON_SHARE = 2.5e-7
-_WORDS_HELD = 200_000
+_WORDS_HELD = 400_000
 #: Texts that are scored together, 256 at most.
 TEXTS_AT_ONCE = 200
 
@@ -87,14 +89,14 @@ def runs_of(texts: Iterable[tuple[int, str | None]]) -> Iterator[tuple[np.ndarra
     """
 
     def pack() -> tuple[np.ndarray, np.ndarray]:
-        data = np.frombuffer(b"".join(held), np.uint8).astype(np.uint64)
-        packed = data.copy()
-        for back in range(1, ORDER + 1):
-            packed[back:] |= data[:-back] << np.uint64(8 * back)
+        packed, back = np.frombuffer(b"".join(held), np.uint8).astype(np.uint64), 1
+        while back <= ORDER:
+            packed[back:] |= packed[:-back] << np.uint64(8 * back)
+            back *= 2
+        packed &= np.uint64((1 << 8 * (ORDER + 1)) - 1)
         lengths = np.array([len(x) for x in held])
-        own = np.ones(len(data), bool)
-        own[((np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)).ravel()] = False
-        return packed[own], np.repeat(np.array(numbers), lengths - ORDER)
+        own = [packed[end - length + ORDER : end] for end, length in zip(np.cumsum(lengths), lengths, strict=True)]
+        return np.concatenate(own), np.repeat(np.array(numbers), lengths - ORDER)
 
     held, numbers, size = [], [], 0
     for number, text in texts:
@@ -113,25 +115,35 @@ def runs_of(texts: Iterable[tuple[int, str | None]]) -> Iterator[tuple[np.ndarra
 def count_runs(texts: DataFrame) -> DataFrame:
     """``run, n, times`` from ``text, learn``: how often each run occurs where ``learn`` is true, and anywhere."""
 
+    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([k for k, _ in parts])
+        order = np.argsort(keys)
+        keys = keys[order]
+        start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return keys[start], np.add.reduceat(np.concatenate([n for _, n in parts])[order], start)
+
+    def rows(keys: np.ndarray, times: np.ndarray) -> Iterator[pd.DataFrame]:
+        run, learned = (keys >> np.uint64(1)).view(np.int64), np.where(keys & np.uint64(1), times, 0)
+        for at in range(0, len(keys), 100_000):
+            part = slice(at, at + 100_000)
+            yield pd.DataFrame({"run": run[part], "n": learned[part], "times": times[part]})
+
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def flush() -> Iterator[pd.DataFrame]:
-            keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-            held.clear()
-            for start in range(0, len(keys), 100_000):
-                part, some = keys[start : start + 100_000], times[start : start + 100_000]
-                run = (part & np.uint64((1 << 56) - 1)).view(np.int64)
-                yield pd.DataFrame({"run": run, "n": np.where(part >> np.uint64(56), some, 0), "times": some})
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
         for runs, learn in runs_of((int(x), t) for frame in frames for x, t in zip(frame["learn"], frame["text"], strict=True)):
-            held.append(np.unique(runs | (learn.astype(np.uint64) << np.uint64(56)), return_counts=True))
-            if sum(len(k) for k, _ in held) >= 2 * RUNS_AT_ONCE:
-                yield from flush()
-        if held:
-            yield from flush()
-
-    counts = texts.mapInPandas(tally, "run long, n long, times long")
+            held.append(np.unique(runs << np.uint64(1) | learn.astype(np.uint64), return_counts=True))
+            size += len(held[-1][0])
+            if size >= max(RUNS_AT_ONCE, len(held[0][0]) // 2):
+                held, size = [merge(held)], 0
+                if len(held[0][0]) >= RUNS_HELD:
+                    yield from rows(*held[0])
+                    held = [(held[0][0][:0], held[0][1][:0])]
+        if held[1:]:
+            held = [merge(held)]
+        yield from rows(*held[0])
+
+    # Tasks have added up their own runs, so nothing is gained by doing it again before the shuffle.
+    counts = texts.mapInPandas(tally, "run long, n long, times long").repartition("run")
     return counts.groupBy("run").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
