@@ -13,14 +13,12 @@ words travel with the tasks; those of rare words are too many for that and are j
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +50,45 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+_MULTIPLIERS = np.random.default_rng(4).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS[ord(" ")] = 0
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def hash_words(data: bytes) -> np.ndarray:
+    """64-bit hashes of the words in ``data``, which single spaces separate; works through it in portions."""
+    found, at = [], 0
+    while at <= len(data):
+        end = data.find(b" ", at + BYTES_AT_ONCE)
+        end = end if end >= 0 else len(data)
+        found.append(_hash_portion(data[at:end]))
+        at = end + 1
+    return np.concatenate(found)
+
+
+def _hash_portion(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data, np.uint8)
+    start = np.concatenate([[0], np.flatnonzero(codes == ord(" ")) + 1])
+    length = np.diff(np.append(start, len(codes) + 1))
+    place = np.arange(len(codes) + 1) - np.repeat(start, length)
+    powers = np.multiply.accumulate(np.full(length.max(), _BASE))
+    sums = np.add.reduceat(np.append(_MULTIPLIERS[codes], np.uint64(0)) * powers[place], start)
+    sums ^= sums >> np.uint64(31)
+    sums *= np.uint64(0xD6E8FEB86659FD93)
+    return (sums ^ (sums >> np.uint64(32))).view(np.int64)
 
 
 def _hash_all(words: pd.Series) -> pd.Series:
-    return pd.Series([_hash(bytes(w)) for w in words], dtype="int64")
+    return pd.Series(hash_words(b" ".join(map(bytes, words))) if len(words) else [], dtype="int64")
+
+
+def _by_text(number: np.ndarray, items: np.ndarray, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct items of each text with their counts, from items with their texts' numbers."""
+    order = np.lexsort((items, number))
+    number, items = number[order], items[order]
+    start = np.flatnonzero(np.r_[True, (items[1:] != items[:-1]) | (number[1:] != number[:-1])][: len(items)])
+    times, edges = np.diff(np.append(start, len(items))), np.searchsorted(number[start], np.arange(1, texts))
+    return list(zip(np.split(items[start], edges), np.split(times, edges), strict=True))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -304,10 +335,10 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
         )
     )
 
-    def score_runs(texts: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Sum of the common runs' costs for each text, and its other runs."""
+    def score_runs(texts: pd.Series) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Sum of the common runs' costs for each text, and its other runs with their counts."""
         runs, costs, *_ = shared.value
-        score, rare = np.zeros(len(texts)), [[np.zeros(0, np.int64)] for _ in range(len(texts))]
+        score, rare = np.zeros(len(texts)), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for found, number in runs_of(enumerate(texts)):
             # A run has 56 bits, so the number of its text goes with it through one plain sort.
             found = np.sort(found << np.uint64(8) | number.astype(np.uint64))
@@ -318,39 +349,29 @@ def score_documents(docs: DataFrame, learn: Column, id: str = "doc_id", text: st
             if len(runs):
                 score += np.bincount(number, np.repeat(np.where(known, costs[place], 0), times), len(texts))
             others = np.flatnonzero(np.repeat(~known, times))
-            others = others[np.argsort(number[others], kind="stable")]
-            cuts = np.flatnonzero(np.diff(number[others])) + 1
-            for part in np.split(others, cuts) if len(others) else []:
-                rare[number[part[0]]].append(found[part].view(np.int64))
-        return score, [np.concatenate(x) for x in rare]
+            rare.append((number[others], found[others].view(np.int64)))
+        return score, _by_text(*(np.concatenate(x) for x in zip(*rare, strict=True)), len(texts))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Number of words of each text, how many are common, the sum of these words' logarithms, and its other words with their counts."""
         *_, keys, logs = shared.value
-        index: defaultdict = defaultdict(count().__next__)
-        hashes, base = np.zeros(0, np.int64), np.zeros(0)
+        held = [b" ".join(words_of(text)) for text in texts]
+        n = np.array([data.count(b" ") + 1 for data in held])
+        number = np.repeat(np.arange(len(texts)), n)
+        hashes, at = np.unique(hash_words(b" ".join(held)), return_inverse=True)
+        place, known = _find(keys, hashes)
+        score = np.bincount(number, np.where(known, logs[place], 0)[at], len(texts)) if len(keys) else np.zeros(len(texts))
+        others = np.flatnonzero(~known[at])
+        return n, np.bincount(number, known[at], len(texts)).astype(np.int64), score, _by_text(number[others], hashes[at[others]], len(texts))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["n_tokens", "n_common", "common_score", "run_score", "rare", "times", "runs", "run_times"]
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
-                part = frame.iloc[at : at + TEXTS_AT_ONCE]
-                if len(index) > _WORDS_HELD:
-                    index = defaultdict(count().__next__)
-                    hashes, base = hashes[:0], base[:0]
-                numbers = []
-                for content in part["text"]:
-                    words = words_of(content)
-                    numbers.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
-                new = list(index)[len(hashes) :]
-                if new:
-                    fresh = np.array([_hash(w) for w in new], np.int64)
-                    place, known = _find(keys, fresh)
-                    hashes = np.append(hashes, fresh)
-                    base = np.append(base, np.where(known, logs[place], np.nan) if len(keys) else np.full(len(new), np.nan))
-                rows = []
-                for words, score, runs in zip(numbers, *score_runs(part["text"]), strict=True):
-                    found = base[words]
-                    rare, times = np.unique(words[np.isnan(found)], return_counts=True)
-                    rows.append((len(words), len(words) - times.sum(), np.nansum(found), score, hashes[rare], times, *np.unique(runs, return_counts=True)))
-                names = ["n_tokens", "n_common", "common_score", "run_score", "rare", "times", "runs", "run_times"]
-                yield pd.concat([part[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+                part = frame.iloc[at : at + TEXTS_AT_ONCE].reset_index(drop=True)
+                (n, common, score, words), (run_score, runs) = score_words(part["text"]), score_runs(part["text"])
+                columns = [n, common, score, run_score, *zip(*words, strict=True), *zip(*runs, strict=True)]
+                yield pd.concat([part[["id"]], pd.DataFrame({name: list(c) for name, c in zip(names, columns, strict=True)})], axis=1)
 
     kind = docs.schema[id].dataType.simpleString()
     schema = f"id {kind}, n_tokens long, n_common long, common_score double, run_score double, rare array<long>, times array<long>, runs array<long>, run_times array<long>"
