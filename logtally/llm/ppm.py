@@ -35,7 +35,7 @@ BYTES_AT_ONCE = 500_000
 #: Distinct runs that a task costs at a time, about.
 RUNS_AT_ONCE = 500_000
 #: Distinct runs that a task counts before it passes them on.
-RUNS_HELD = 1_500_000
+RUNS_HELD = 2_000_000
 #: Runs are dealt by this many of the bytes before their last, or more; shorter contexts are known to all tasks.
 _DEALT_BY = 3
 #: Words with at least this share of all words count as common; four million at most.
