@@ -5,6 +5,8 @@ A client is one numeric address. Lines without a readable client address are lef
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ __all__ = [
 
 # log2 of the number of hashes in a day's summary of clients: about 0.8% standard error.
 DAY_SUMMARY_LG_K = 14
+# What a task that looks for suggestions holds at a time: pages requested by its clients, pairs of close pages, and scores.
+REQUESTS_AT_ONCE, PAIRS_AT_ONCE, SCORES_AT_ONCE = 200_000, 1_000_000, 2_000_000
 
 
 def client_sessions(
@@ -173,20 +177,65 @@ def suggested_teachers_per_client(
 
     Two pages are close if many of their clients requested both (cosine of their client sets). A page
     scores the sum of its closeness to the pages that the client did request, rounded to 9 decimals; ties go by subject, then teacher.
-    Clients that requested the same pages get the same suggestions, so these are worked out once for each set of pages.
     """
-    page = F.struct("subject", "teacher")
-    clients = client_pages(spark, tables, log).groupBy("ip_num").agg(F.array_sort(F.collect_list(page)).alias("pages"))
-    clients = stored(clients.withColumn("interest", F.sha2(F.to_json("pages"), 256)))
-    interests = stored(clients.groupBy("interest").agg(F.first("pages").alias("pages"), F.count(F.lit(1)).alias("clients")))
-    each = interests.select("interest", "clients", "pages", F.explode("pages").alias("page"))
-    pairs = each.select("clients", F.col("page").alias("known"), F.explode("pages").alias("page"))
-    together = stored(pairs.groupBy("known", "page").agg(F.sum("clients").alias("both")))
-    alone = together.where("known = page").select("page", F.col("both").alias("n"))
-    close = together.where("known != page").join(alone, "page").withColumnRenamed("n", "n_page")
-    close = close.join(alone.withColumnsRenamed({"page": "known", "n": "n_known"}), "known")
-    close = close.select("known", "page", (F.col("both") / F.sqrt(F.col("n_page") * F.col("n_known"))).alias("closeness"))
-    scores = each.select("interest", F.col("page").alias("known")).join(close, "known").groupBy("interest", "page")
-    scores = scores.agg(F.round(F.sum("closeness"), 9).alias("score")).join(each, ["interest", "page"], "left_anti")
-    best = top_n_per_group(scores.select("interest", "page.subject", "page.teacher", "score"), ["interest"], "score", ["subject", "teacher"], n)
-    return clients.select("ip_num", "interest").join(best, "interest").select("ip_num", "rn", "subject", "teacher", "score")
+    visited = stored(client_pages(spark, tables, log))
+    # Numbers rise with subject and teacher, so that ties can go by number.
+    pages = count_by(visited, "subject", "teacher", out="n").orderBy("subject", "teacher")
+    pages = stored(pages.withColumn("page", F.monotonically_increasing_id()))
+    clients = visited.join(pages, ["subject", "teacher"]).groupBy("ip_num").agg(F.collect_list("page").alias("pages"))
+    clients = stored(clients)
+    pairs = clients.select("pages", F.explode("pages").alias("known")).select("known", F.explode("pages").alias("page"))
+    close = count_by(pairs.where("known != page"), "known", "page", out="both").join(pages.select("page", "n"), "page")
+    close = close.join(pages.select(F.col("page").alias("known"), F.col("n").alias("n_known")), "known")
+    close = stored(close.select("known", "page", (F.col("both") / F.sqrt(F.col("n") * F.col("n_known"))).alias("closeness")))
+    best = best_unseen(clients, close, n)
+    best = top_n_per_group(best, ["ip_num"], "score", ["page"], n).join(pages, "page")
+    return best.select("ip_num", "rn", "subject", "teacher", "score")
+
+
+def best_unseen(clients: DataFrame, close: DataFrame, n: int) -> DataFrame:
+    """``ip_num, page, score`` from ``ip_num, pages`` and ``known, page, closeness``: at least the ``n`` best pages of each client.
+
+    A client may score nearly every page, so scores never leave the task that adds them up. Each task
+    takes a share of the clients and a share of the pages, and passes on the ``n`` best of these.
+    """
+    shares = 1 + (clients.agg(F.sum(F.size("pages"))).first()[0] or 0) // REQUESTS_AT_ONCE
+    blocks = 1 + close.count() // PAIRS_AT_ONCE
+    asked = clients.select(F.pmod(F.xxhash64("ip_num"), F.lit(shares)).alias("share"), "ip_num", F.explode("pages").alias("known"))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    close = close.withColumn("block", F.pmod("page", F.lit(blocks)).cast("int"))
+    close = close.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+
+    def rank(asked: pd.DataFrame, close: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"ip_num": np.zeros(0, np.int64), "page": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        close, asked = close.sort_values(["known", "page"]), asked.sort_values(["ip_num", "known"])
+        pages, column = np.unique(close["page"], return_inverse=True)
+        knowns, closeness = close["known"].to_numpy(), close["closeness"].to_numpy()
+        clients, row = np.unique(asked["ip_num"], return_inverse=True)
+        known = asked["known"].to_numpy()
+        at_once = max(1, SCORES_AT_ONCE // max(1, len(pages)))
+        for start in range(0, len(clients) if len(pages) else 0, at_once):
+            names = clients[start : start + at_once]
+            part = slice(*np.searchsorted(row, [start, start + at_once]))
+            own, seen = row[part] - start, known[part]
+            first = np.searchsorted(knowns, seen)
+            length = np.searchsorted(knowns, seen, "right") - first
+            pair = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+            cell = np.repeat(own, length) * len(pages) + column[pair]
+            sums = np.bincount(cell, closeness[pair], len(names) * len(pages)).reshape(len(names), -1)
+            # Sums that differ from a half by the error of adding up count as halves.
+            scores = np.where(sums > 0, np.floor(sums * (1e9 * (1 + 1e-15)) + 0.5), -1)
+            place = np.minimum(np.searchsorted(pages, seen), len(pages) - 1)
+            here = pages[place] == seen
+            scores[own[here], place[here]] = -1
+            rows = np.arange(len(names))
+            for _ in range(min(n, len(pages))):
+                top = scores.argmax(axis=1)  # the first of equals
+                score = scores[rows, top]
+                kept = score >= 0
+                found.append(pd.DataFrame({"ip_num": names[kept], "page": pages[top[kept]], "score": score[kept] / 1e9}))
+                scores[rows, top] = -1
+        return pd.concat(found)
+
+    grouped = asked.groupBy("share", "block").cogroup(close.groupBy("share", "block"))
+    return grouped.applyInPandas(rank, "ip_num long, page long, score double")

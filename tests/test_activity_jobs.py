@@ -191,3 +191,34 @@ def test_redelivered_rows_are_ingested_once(spark, scratch):
         await_all(streams.start_deduplicated_ingest(spark, *args))
     assert sorted(r.record_id for r in spark.read.parquet(f"{scratch}/typed").collect()) == [1, 3, 4]
     assert [r.record_id for r in spark.read.parquet(f"{scratch}/bad").collect()] == [2]
+
+
+def rows_shuffled(df):
+    """Rows that all exchanges of the finished query ``df`` wrote."""
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif plan.getClass().getSimpleName().endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        total += written.get().value() if written.isDefined() else 0
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total
+
+
+def test_suggestions_do_not_shuffle_a_score_for_every_client_and_page(spark, scratch):
+    draw = random.Random(5)
+    visits = [(client, page) for client in range(1500) for page in draw.sample(range(120), 4)]
+    lines = [(i, f"1|0.0.{c // 256}.{c % 256}|h|http://s.example.org/t{p}|200", NOON) for i, (c, p) in enumerate(visits)]
+    found = clients.suggested_teachers_per_client(spark, log=write_log(spark, f"{scratch}/log", lines))
+    assert len(found.collect()) == 1500 * 5
+    assert rows_shuffled(found) < 1500 * 40  # about 115 pages could be suggested to each client
+
+
+def test_suggestions_are_the_same_in_small_portions(spark, data_root, monkeypatch):
+    for name, size in [("REQUESTS_AT_ONCE", 700), ("PAIRS_AT_ONCE", 900), ("SCORES_AT_ONCE", 500)]:
+        monkeypatch.setattr(clients, name, size)
+    path = os.path.join(data_root, "sf0.001")
+    assert_same_rows(clients.suggested_teachers_per_client(spark, path), path, statement("suggested_teachers_per_client"))
