@@ -100,6 +100,28 @@ def test_empty_tables(docs):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_rows_of_a_common_key_stay_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "OFTEN", 50)
+    rows = spark.range(400, numPartitions=4).selectExpr("id", "if(id % 4 < 3, -1, id) as key")
+    groups = rows.groupBy("key").agg(F.count("*").alias("times")).where("key % 8 != 3")
+    found = repeats.rows_in(rows, groups, repeats.commonest(groups, ["key"]), ["key"])
+    placed = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in placed) == [i for i in range(400) if i % 8 != 3]
+    assert max(Counter(r.task for r in placed if r.key == -1).values()) == 75
+
+
+@pytest.mark.parametrize("often", [1, 2])
+def test_texts_with_many_copies_are_removed_like_others(spark, monkeypatch, often):
+    """Copied texts, one that shares a passage with them, one that shares nothing, and short and null copies."""
+    monkeypatch.setattr(repeats, "OFTEN", often)
+    draw = random.Random(9)
+    copy, own, alone = ("".join(draw.choices("abcdefgh ", k=900)) for _ in range(3))
+    texts = [copy] * 3 + [own[:300] + copy[200:700] + own[300:], alone, "short", "short", "short", None, None, None]
+    found = repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    removed = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found.collect()}
+    assert removed == {i: [(0, 900)] if i < 3 else [(300, 800)] if i == 3 else [] for i in range(11)}
+
+
 @pytest.mark.parametrize("block", [2, 16_384])
 def test_removed_bytes_match_brute_force(spark, texts, block, monkeypatch):
     length, find = 100, repeats.repeated_runs
